@@ -63,7 +63,7 @@ def export_alerts_jsonl(spark: SparkSession, data_dir: str, threshold: float = 8
                         out: str | None = None) -> DataFrame:
     """Write the alerts as JSON Lines files and read them back under the declared schema."""
     out = out or f"{run_dir(spark, 'exports')}/alerts_jsonl"
-    IO.write_jsonl(AL.alerts(unique_scored(spark, data_dir), threshold), out)
+    IO.write_jsonl(AL.alerts(unique_scored(spark, data_dir, AL.ALERT_COLUMNS), threshold), out)
     return IO.read_jsonl(spark, out, ALERT_SCHEMA)
 
 
@@ -76,7 +76,7 @@ def export_threshold_report_csv(spark: SparkSession, data_dir: str, out: str | N
     """Write the threshold sweep as a one-file CSV report with a header line (a rerun
     replaces it) and read it back under the declared schema."""
     out = out or f"{run_dir(spark, 'exports')}/threshold_report_csv"
-    IO.write_csv(M.threshold_sweep(unique_scored(spark, data_dir)), out, single_file=True)
+    IO.write_csv(M.threshold_sweep(unique_scored(spark, data_dir, ("transaction_id", "score", "is_fraud", "amount"))), out, single_file=True)
     return IO.read_csv(spark, out, THRESHOLD_REPORT_SCHEMA)
 
 

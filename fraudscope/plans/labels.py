@@ -17,7 +17,7 @@ ROUNDS = (30, 60, 90)
 def day0_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct payments with their boolean label as landed (key, date and label only: each
     version is a full copy, so only what versions need is kept)."""
-    return unique_payments(spark, data_dir).select(
+    return unique_payments(spark, data_dir, ["transaction_id", "txn_date", "is_fraud"]).select(
         "transaction_id", "txn_date", F.col("is_fraud").cast("boolean").alias("is_fraud"))
 
 

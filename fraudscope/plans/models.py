@@ -34,16 +34,16 @@ def with_hour(df: DataFrame, ts: str = "ts") -> DataFrame:
 
 def scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct payments with time, amount and card, with the model's features."""
-    pays = unique_payments(spark, data_dir).filter(
-        F.col("card_number").isNotNull() & F.col("ts").isNotNull()).select(*MODEL_COLUMNS)
+    pays = unique_payments(spark, data_dir, MODEL_COLUMNS).filter(
+        F.col("card_number").isNotNull() & F.col("ts").isNotNull())
     rolled = W.rolling_avg(pays, "card_number", "ts", "amount", (7, 30))
     return with_hour(rolled.filter(F.col("amount").isNotNull()))
 
 
 def labelled_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """``test`` (30% of each label class) or ``train`` for every labelled distinct payment."""
-    labelled = unique_payments(spark, data_dir).filter(F.col("is_fraud").isNotNull()).select(
-        "transaction_id", "is_fraud", "amount")
+    labelled = unique_payments(spark, data_dir, ["transaction_id", "is_fraud", "amount"]).filter(
+        F.col("is_fraud").isNotNull())
     return E.stratified_split(labelled, "is_fraud", "transaction_id", 0.3, "42")
 
 

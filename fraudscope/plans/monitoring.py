@@ -14,6 +14,7 @@ from fraudscope.plans.common import table, unique_payments, unique_scored
 from fraudscope.session import run_dir
 
 DEDUP = "s AS (SELECT DISTINCT * FROM scored_feed)"
+OUTCOME = ("transaction_id", "score", "is_fraud", "amount")
 CLEAN = ("c AS (SELECT transaction_id, scored_at, amount, is_fraud, channel, "
          "CASE WHEN isnan(score) THEN NULL ELSE score END AS score, "
          "CASE WHEN isnan(challenger_score) THEN NULL ELSE challenger_score END AS challenger_score "
@@ -38,7 +39,7 @@ FROM range({bins}) AS i(bin) CROSS JOIN w LEFT JOIN cnt ON cnt.bin = i.bin"""
 
 def amount_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """20 equal-width bins of payment amounts from the minimum to the maximum."""
-    return M.histogram(unique_payments(spark, data_dir), "amount", bins)
+    return M.histogram(unique_payments(spark, data_dir, ["transaction_id", "amount"]), "amount", bins)
 
 
 AMOUNT_HISTOGRAM_SQL = _hist_sql(
@@ -48,7 +49,7 @@ AMOUNT_HISTOGRAM_SQL = _hist_sql(
 
 def score_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """50 equal-width bins of production scores from the lowest to the highest."""
-    return M.histogram(unique_scored(spark, data_dir), "score", bins)
+    return M.histogram(unique_scored(spark, data_dir, ["transaction_id", "score"]), "score", bins)
 
 
 SCORE_HISTOGRAM_SQL = _hist_sql(f"WITH {CLEAN} SELECT score AS x FROM c WHERE score IS NOT NULL", 50)
@@ -56,7 +57,7 @@ SCORE_HISTOGRAM_SQL = _hist_sql(f"WITH {CLEAN} SELECT score AS x FROM c WHERE sc
 
 def monitor_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, fraud, genuine, scored and missed-fraud counts and the fraud value."""
-    return M.monitor_kpis(unique_scored(spark, data_dir))
+    return M.monitor_kpis(unique_scored(spark, data_dir, OUTCOME))
 
 
 MONITOR_KPIS_SQL = f"""WITH {CLEAN}
@@ -80,7 +81,7 @@ def _sweep_sql(thresholds=M.THRESHOLDS) -> str:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged rows and fraud caught by count and value at thresholds 900 to 700."""
-    return M.threshold_sweep(unique_scored(spark, data_dir))
+    return M.threshold_sweep(unique_scored(spark, data_dir, OUTCOME))
 
 
 THRESHOLD_SWEEP_SQL = _sweep_sql()
@@ -88,7 +89,7 @@ THRESHOLD_SWEEP_SQL = _sweep_sql()
 
 def recent_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detection at threshold 800 over the 1,000 most recently scored payments."""
-    return M.recent_detection(unique_scored(spark, data_dir), 1000, 800)
+    return M.recent_detection(unique_scored(spark, data_dir, [*OUTCOME, "scored_at"]), 1000, 800)
 
 
 RECENT_DETECTION_SQL = f"""WITH {CLEAN},
@@ -127,7 +128,7 @@ WHERE is_fraud = 1 AND score < 500 AND NOT isnan(score)"""
 def classification_metrics(spark: SparkSession, data_dir: str, cutoff: float = 500
                            ) -> DataFrame:
     """Confusion counts, accuracy, precision and recall of ``score > 500``."""
-    return E.classification_metrics(unique_scored(spark, data_dir), cutoff)
+    return E.classification_metrics(unique_scored(spark, data_dir, OUTCOME), cutoff)
 
 
 CLASSIFICATION_METRICS_SQL = f"""WITH {CLEAN},
@@ -143,7 +144,7 @@ SELECT tp, fp, tn, fn, coalesce((tp + tn)::DOUBLE / nullif(tp + fp + tn + fn, 0)
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of the production score (ties count one half)."""
-    return E.roc_auc(unique_scored(spark, data_dir))
+    return E.roc_auc(unique_scored(spark, data_dir, OUTCOME))
 
 
 def _auc_sql(score: str) -> str:
@@ -161,7 +162,7 @@ ROC_AUC_SQL = _auc_sql("score")
 
 def evaluate_at_decline(spark: SparkSession, data_dir: str, rate: float = 0.05) -> DataFrame:
     """Decline the riskiest 5% by score and measure fraud caught by count and value."""
-    labelled = unique_scored(spark, data_dir).filter(F.col("is_fraud").isNotNull())
+    labelled = unique_scored(spark, data_dir, OUTCOME).filter(F.col("is_fraud").isNotNull())
     return E.evaluate_at_decline(labelled, rate)
 
 
@@ -185,7 +186,7 @@ EVALUATE_AT_DECLINE_SQL = _decline_sql("score")
 
 def threshold_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts, confusion counts, precision and recall at thresholds 900 to 700."""
-    return M.threshold_impact(unique_scored(spark, data_dir))
+    return M.threshold_impact(unique_scored(spark, data_dir, OUTCOME))
 
 
 THRESHOLD_IMPACT_SQL = f"WITH {CLEAN}, l AS (SELECT * FROM c WHERE is_fraud IS NOT NULL) " + "\nUNION ALL\n".join(
@@ -203,7 +204,9 @@ THRESHOLD_IMPACT_SQL = f"WITH {CLEAN}, l AS (SELECT * FROM c WHERE is_fraud IS N
 
 def score_distribution_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed 50-point score bins per channel and UTC day, with each bin's share of the day."""
-    return M.score_distribution_by(unique_scored(spark, data_dir), "channel", "scored_at")
+    return M.score_distribution_by(
+        unique_scored(spark, data_dir, ["transaction_id", "channel", "scored_at", "score"]),
+        "channel", "scored_at")
 
 
 SCORE_DISTRIBUTION_BY_SEGMENT_SQL = f"""WITH {CLEAN},
@@ -217,7 +220,8 @@ FROM g"""
 
 def compare_champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC and fraud caught at a 5% decline rate for the production and challenger scores."""
-    labelled = unique_scored(spark, data_dir).filter(F.col("is_fraud").isNotNull())
+    labelled = unique_scored(spark, data_dir, [*OUTCOME, "challenger_score"]).filter(
+        F.col("is_fraud").isNotNull())
     return E.compare_models(labelled, {"champion": "score", "challenger": "challenger_score"})
 
 
@@ -230,7 +234,7 @@ COMPARE_CHAMPION_CHALLENGER_SQL = (
 
 def recalibrate_threshold(spark: SparkSession, data_dir: str, rate: float = 0.05) -> DataFrame:
     """The lowest cutoff flagging at most 5% of genuine scored payments."""
-    return E.recalibrate_threshold(unique_scored(spark, data_dir), rate)
+    return E.recalibrate_threshold(unique_scored(spark, data_dir, OUTCOME), rate)
 
 
 RECALIBRATE_THRESHOLD_SQL = f"""WITH {CLEAN}, g AS (SELECT score FROM c WHERE is_fraud = 0 AND score IS NOT NULL),
@@ -248,7 +252,7 @@ def emit_alerts(spark: SparkSession, data_dir: str, threshold: float = 800,
                 out: str | None = None) -> DataFrame:
     """One alert per scored transaction above 800, written to an alert table and read back."""
     out = out or f"{run_dir(spark, 'alerts')}/alerts"
-    AL.alerts(unique_scored(spark, data_dir), threshold).write.mode("overwrite").parquet(out)
+    AL.alerts(unique_scored(spark, data_dir, AL.ALERT_COLUMNS), threshold).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -261,7 +265,7 @@ def alert_feedback_merge(spark: SparkSession, data_dir: str, path: str | None =
     """Fold the analysts' latest verdicts into the labels and save them as a new label
     version; the tag table itself is only read."""
     path = path or f"{run_dir(spark, 'feedback')}/labels"
-    merged = AL.apply_feedback(unique_scored(spark, data_dir),
+    merged = AL.apply_feedback(unique_scored(spark, data_dir, ["transaction_id", "is_fraud"]),
                                table(spark, data_dir, "analyst_tags"))
     version = L.save_snapshot(merged, path, "FEEDBACK")
     return L.read_snapshot(spark, path, version)

@@ -25,7 +25,7 @@ DEDUP_PAYMENTS = "p AS (SELECT DISTINCT * FROM payments)"
 
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per fraud label (0, 1, null) over de-duplicated payments."""
-    return A.label_counts(unique_payments(spark, data_dir))
+    return A.label_counts(unique_payments(spark, data_dir, ["transaction_id", "is_fraud"]))
 
 
 LABEL_COUNTS_SQL = f"WITH {DEDUP_PAYMENTS} SELECT is_fraud, count(*) AS rows FROM p GROUP BY 1"
@@ -33,7 +33,7 @@ LABEL_COUNTS_SQL = f"WITH {DEDUP_PAYMENTS} SELECT is_fraud, count(*) AS rows FRO
 
 def label_counts_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per (channel, label), sorted by channel then label with nulls first."""
-    return A.label_counts_by(unique_payments(spark, data_dir), "channel")
+    return A.label_counts_by(unique_payments(spark, data_dir, ["transaction_id", "channel", "is_fraud"]), "channel")
 
 
 LABEL_COUNTS_BY_CHANNEL_SQL = f"""WITH {DEDUP_PAYMENTS}
@@ -43,7 +43,7 @@ ORDER BY channel ASC NULLS FIRST, is_fraud ASC NULLS FIRST"""
 
 def mcc_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate per merchant category code (exact text), null codes as their own row."""
-    return A.fraud_rate_by(unique_payments(spark, data_dir), "mcc")
+    return A.fraud_rate_by(unique_payments(spark, data_dir, ["transaction_id", "mcc", "is_fraud"]), "mcc")
 
 
 MCC_FRAUD_RATE_SQL = f"""WITH {DEDUP_PAYMENTS}
@@ -55,7 +55,8 @@ FROM p GROUP BY mcc"""
 def merchant_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate and fraud value per merchant; the marketplace merchant's 10% of rows
     collapse map-side like any other key."""
-    return A.fraud_rate_by(unique_payments(spark, data_dir), "merchant_id", amount="amount")
+    return A.fraud_rate_by(unique_payments(spark, data_dir, ["transaction_id", "merchant_id", "is_fraud", "amount"]),
+                           "merchant_id", amount="amount")
 
 
 MERCHANT_FRAUD_RATE_SQL = f"""WITH {DEDUP_PAYMENTS}
@@ -67,7 +68,7 @@ FROM p GROUP BY merchant_id"""
 
 def attach_mcc_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete payment with its MCC's fraud rate (rates computed on complete rows)."""
-    kept = complete_payments(spark, data_dir)
+    kept = complete_payments(spark, data_dir, ["transaction_id", "mcc", "is_fraud"])
     rates = A.fraud_rate_by(kept, "mcc", rate_name="fraud_ratio_per_mcc").select(
         "mcc", "fraud_ratio_per_mcc")
     return J.attach_fraud_rate(kept.select("transaction_id", "mcc", "is_fraud"), rates, "mcc").select(
@@ -132,7 +133,7 @@ def sample_payments_by_key(spark: SparkSession, data_dir: str, fraction: float =
                            seed: str = "1") -> DataFrame:
     """A repeatable sample by key; the key filter runs before the de-duplication shuffle."""
     sampled = P.sample_by_key(table(spark, data_dir, "payments"), fraction, seed)
-    return P.distinct_by_key(sampled).select("transaction_id", "amount", "is_fraud")
+    return sampled.select("transaction_id", "amount", "is_fraud").distinct()
 
 
 SAMPLE_PAYMENTS_BY_KEY_SQL = f"""SELECT DISTINCT transaction_id, amount, is_fraud FROM payments
@@ -166,8 +167,8 @@ def enrich_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     The code table is broadcast (bounded by the code space); cardholders and cards are
     dimension tables that grow with the business, so their joins are left to the planner.
     """
-    pays = unique_payments(spark, data_dir).select(
-        "transaction_id", "customer_id", "card_number", "mcc", "amount")
+    pays = unique_payments(spark, data_dir,
+                           ["transaction_id", "customer_id", "card_number", "mcc", "amount"])
     codes = table(spark, data_dir, "mcc_codes").select(
         "mcc", F.trim(F.col("merchant_category")).alias("merchant_category"))
     out = J.enrich(pays, codes, "mcc", {"merchant_category": "merchant_category"},
@@ -216,7 +217,8 @@ FROM f"""
 
 def rule_risk_score_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card rule score; the merchant's risk tier comes from a left join to merchants."""
-    pays = unique_payments(spark, data_dir)
+    pays = unique_payments(spark, data_dir, ["transaction_id", "merchant_id", "amount",
+                                             "card_type", "attempts"])
     tiers = table(spark, data_dir, "merchants").select("merchant_id", "risk_tier")
     joined = pays.join(tiers, "merchant_id", "left")
     rules = R.card_rules(F.col("risk_tier") == "high")
@@ -235,7 +237,8 @@ FROM p LEFT JOIN merchants m ON p.merchant_id = m.merchant_id"""
 def rule_flag_any(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 when any rule holds: manual entry, amount over 300, unusual category, or a 20%
     chance in the watched city."""
-    pays = unique_payments(spark, data_dir)
+    pays = unique_payments(spark, data_dir, ["transaction_id", "entry_mode", "amount", "mcc",
+                                             "city"])
     return pays.select("transaction_id", R.flag_any(R.any_rules()).alias("is_flagged"))
 
 
@@ -250,7 +253,8 @@ SELECT transaction_id, CASE WHEN coalesce(entry_mode = 'manual', false)
 def rule_flag_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 only when every rule holds: risky category, 100 < amount < 500, age 20-30, and a
     card-type-dependent chance. Age comes from the cardholder."""
-    pays = unique_payments(spark, data_dir)
+    pays = unique_payments(spark, data_dir, ["transaction_id", "customer_id", "mcc", "amount",
+                                             "card_type"])
     ages = table(spark, data_dir, "cardholders").select("customer_id", "age")
     joined = pays.join(ages, "customer_id", "left")
     return joined.select("transaction_id", R.flag_all(R.all_rules()).alias("is_flagged"))
@@ -267,7 +271,7 @@ FROM p LEFT JOIN cardholders h ON p.customer_id = h.customer_id"""
 
 def relabel_by_amount_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the label: amount over 900, or a repeatable 3% chance."""
-    pays = unique_payments(spark, data_dir).select("transaction_id", "amount")
+    pays = unique_payments(spark, data_dir, ["transaction_id", "amount"])
     return R.relabel(pays, R.amount_or_chance())
 
 
@@ -278,12 +282,14 @@ CASE WHEN coalesce(amount > 900, false) OR {_U.format(salt='relabel')} < 0.03 TH
 
 def approx_distinct_merchants_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact payment count and a HyperLogLog++ estimate of distinct merchants per customer."""
-    return A.approx_distinct_per(unique_payments(spark, data_dir), "customer_id", "merchant_id")
+    return A.approx_distinct_per(
+        unique_payments(spark, data_dir, ["transaction_id", "customer_id", "merchant_id"]),
+        "customer_id", "merchant_id")
 
 
 def approx_card_amount_p95(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact row count and a sketch-based 95th percentile of amount per card."""
-    pays = unique_payments(spark, data_dir).filter(
+    pays = unique_payments(spark, data_dir, ["transaction_id", "card_number", "amount"]).filter(
         F.col("card_number").isNotNull() & F.col("amount").isNotNull())
     return A.approx_quantile_per(pays, "card_number", "amount", 0.95)
 
