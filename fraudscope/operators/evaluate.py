@@ -22,17 +22,37 @@ from fraudscope.functions.columns import count_if, money_sum, nan_to_null, ratio
 from fraudscope.session import ensure_checkpoint_dir
 
 
+#: Inputs up to this many rows are ranked by one window in a single task (after counting
+#: them); larger inputs take the distributed path.
+SINGLE_TASK_ROWS = 1_000_000
+
+
 def running_total(df: DataFrame, order: Sequence[Column], weight: str | None = None,
-                  out: str = "_cum", partitions: int | None = None) -> tuple[DataFrame, int]:
+                  out: str = "_cum", partitions: int | None = None,
+                  single_task_rows: int | None = None) -> tuple[DataFrame, int]:
     """Inclusive running sum of ``weight`` (or a 1-based row number) in the total ``order``.
 
     ``order`` must be a total order (end it with a unique key). Returns the DataFrame with
-    ``out`` (bigint for ranks, the weight's type as double otherwise) and the grand total.
+    ``out`` (bigint for ranks, double for weights) and the grand total.
+
+    The input is counted first: up to ``single_task_rows`` rows (default
+    ``SINGLE_TASK_ROWS``) a single ordered window does
+    the work (the size is proven, so one task is cheap); beyond it the rows are
+    range-partitioned on the full sort key (the tie-breaking id included, so heavy ties still
+    split), the layout is pinned by a reliable checkpoint, each partition's total is summed and
+    the preceding totals are added as offsets to per-partition running sums.
     """
+    w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("double")
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(w).alias("s")).first()
+    total = stats["n"] if weight is None else (stats["s"] or 0.0)
+    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
+    if stats["n"] <= limit:
+        frame = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(out, F.sum(w).over(frame)), total
+
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    w = F.lit(1).cast("long") if weight is None else F.col(weight)
     laid = (df.withColumn("_w", w).repartitionByRange(n_parts, *order)
             .sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id()))
     # The range bounds come from a sample, so a recomputation could cut the rows differently;
@@ -59,7 +79,7 @@ def running_total(df: DataFrame, order: Sequence[Column], weight: str | None = N
             yield pdf.assign(**{out: cum.astype("int64" if weight is None else "float64")})
 
     ranked = laid.mapInPandas(add_offsets, schema).drop("_w", "_pid")
-    return ranked, acc
+    return ranked, total
 
 
 def roc_auc(df: DataFrame, label: str = "is_fraud", score: str = "score") -> DataFrame:
