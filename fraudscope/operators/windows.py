@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 
-def rolling_avg(df: DataFrame, key: str = "card_number", ts: str = "ts",
-                value: str = "amount", days: Sequence[int] = (7, 30, 60),
-                name: str = "avg_{value}_{n}d") -> DataFrame:
-    """Trailing mean of ``value`` over ``[t - N days, t]`` on every row, per key.
+def rolling_avg_by_window(df: DataFrame, key: str = "card_number", ts: str = "ts",
+                          value: str = "amount", days: Sequence[int] = (7, 30, 60),
+                          name: str = "avg_{value}_{n}d") -> DataFrame:
+    """Trailing means with one RANGE window per key (all of a key's rows in one task).
 
-    Both ends are included to the microsecond and rows with the same time are inside each
-    other's frames (a RANGE frame on ``unix_micros``; a numeric range on the timestamp itself
-    is rejected). All frames share one partitioning and one sort.
+    Fine while no key is large; ``rolling_avg`` gives the same values and splits busy keys.
     """
     w = Window.partitionBy(key).orderBy(F.col("_us"))
     frames = {name.format(value=value, n=n): F.avg(value).over(w.rangeBetween(-n * MICROS_PER_DAY, 0))
@@ -31,6 +29,66 @@ def rolling_avg(df: DataFrame, key: str = "card_number", ts: str = "ts",
     return df.withColumn("_us", F.unix_micros(F.col(ts))).withColumns(frames).drop("_us")
 
 
+#: Exact decimal type for running sums of money (no cancellation error in differences).
+_SUM_TYPE = "decimal(38,10)"
+
+
+def rolling_avg(df: DataFrame, key: str = "card_number", ts: str = "ts", value: str = "amount",
+                days: Sequence[int] = (7, 30, 60), name: str = "avg_{value}_{n}d",
+                id_col: str = "transaction_id", block_micros: int = MICROS_PER_DAY) -> DataFrame:
+    """Trailing mean of ``value`` over ``[t - N days, t]`` on every row, per key.
+
+    Both ends are included to the microsecond and rows with the same time are inside each
+    other's frames. Null values are ignored; a frame without values gives null. ``df`` must be
+    unique on ``id_col`` and have non-null ``key`` and ``ts``.
+
+    Computed as differences of per-key running sums, so no task ever holds a whole key:
+
+    1. every row, plus one probe per window at ``t - N days - 1us`` (weight 0), is placed in a
+       (key, time block) bucket;
+    2. bucket totals, and per key their running totals over blocks, give each bucket's offset
+       (one row per bucket, so even the busiest key is a short series);
+    3. within a bucket a RANGE running sum (ties included) plus the offset is the key's running
+       sum at that instant; a probe's value is the sum strictly before its window;
+    4. one aggregate by row id subtracts probe from row: ``mean = (S(t) - S(<t-N)) /
+       (C(t) - C(<t-N))``. Sums are exact decimals, so the difference has no rounding error.
+    """
+    us = F.unix_micros(F.col(ts))
+    amt = F.col(value).cast(_SUM_TYPE)
+    zero = F.lit(0).cast(_SUM_TYPE)
+    weight = F.when(amt.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
+    # One row for the payment itself (n = 0) and one weightless probe per window, expanded
+    # in-stream from a single scan.
+    expanded = F.array(
+        F.struct(F.lit(0).alias("_n"), us.alias("_us"), F.coalesce(amt, zero).alias("_s"),
+                 weight.alias("_c")),
+        *[F.struct(F.lit(n).alias("_n"), (us - F.lit(n * MICROS_PER_DAY + 1)).alias("_us"),
+                   zero.alias("_s"), F.lit(0).cast("long").alias("_c")) for n in days])
+    points = (df.select(F.col(id_col).alias("_id"), F.col(key).alias("_k"), F.inline(expanded))
+              .withColumn("_b", F.floor(F.col("_us") / F.lit(block_micros)).cast("long")))
+
+    buckets = points.groupBy("_k", "_b").agg(F.sum("_s").alias("_bs"), F.sum("_c").alias("_bc"))
+    before = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = buckets.select("_k", "_b",
+                             F.coalesce(F.sum("_bs").over(before), F.lit(0).cast(_SUM_TYPE)).alias("_os"),
+                             F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_oc"))
+    inside = (Window.partitionBy("_k", "_b").orderBy("_us")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    sums = points.join(offsets, ["_k", "_b"]).select(
+        "_id", "_n", (F.col("_os") + F.sum("_s").over(inside)).alias("_S"),
+        (F.col("_oc") + F.sum("_c").over(inside)).alias("_C"))
+
+    at = {m: F.max(F.when(F.col("_n") == m, F.col("_S"))) for m in [0, *days]}
+    cnt = {m: F.max(F.when(F.col("_n") == m, F.col("_C"))) for m in [0, *days]}
+    per_row = sums.groupBy("_id").agg(*[at[m].alias(f"_S{m}") for m in at],
+                                      *[cnt[m].alias(f"_C{m}") for m in cnt])
+    means = {name.format(value=value, n=n): F.try_divide(
+        (F.col("_S0") - F.col(f"_S{n}")).cast("double"),
+        (F.col("_C0") - F.col(f"_C{n}")).cast("double")) for n in days}
+    result = per_row.select(F.col("_id").alias(id_col), *[e.alias(k) for k, e in means.items()])
+    return df.join(result, id_col)
+
+
 def latest_per_key(df: DataFrame, key: str = "card_number", ts: str = "ts",
                    id_col: str = "transaction_id", cols: Sequence[str] = ()) -> DataFrame:
     """The newest row per key: greatest time, ties to the greatest id (text order)."""

@@ -132,3 +132,17 @@ def test_recalibrate_threshold_without_genuine_rows(spark):
     df = spark.createDataFrame([("x", 1, 99.0)], "transaction_id string, is_fraud int, score double")
     r = E.recalibrate_threshold(df).first()
     assert (r.cutoff, r.genuine_rows, r.genuine_flagged, r.genuine_decline_rate) == (None, None, None, None)
+
+
+@pytest.mark.parametrize("block_hours", [1, 24, 24 * 30])
+def test_rolling_prefix_sums_equal_single_window(eight, spark, block_hours):
+    """The block prefix-sum form equals one RANGE window per key, at any block size."""
+    extra = spark.createDataFrame([("9", "A", "m1", "5411", "2024-01-15 00:00:01", None, 0, 1.0)], SCHEMA) \
+        .withColumn("ts", F.to_timestamp("ts")).withColumn("txn_date", F.to_date("ts")) \
+        .withColumn("card_type", F.lit("debit"))
+    rows = eight.unionByName(extra)
+    a = W.rolling_avg(rows, "customer_id", days=(7, 30), block_micros=block_hours * 3_600_000_000)
+    b = W.rolling_avg_by_window(rows, "customer_id", days=(7, 30))
+    got, want = by_id(a, "avg_amount_7d"), by_id(b, "avg_amount_7d")
+    assert got == pytest.approx(want)
+    assert by_id(a, "avg_amount_30d") == pytest.approx(by_id(b, "avg_amount_30d"))
