@@ -196,3 +196,14 @@ def test_model_scores_identically_after_reload(spark, sf001, tmp_path):
     few = MD.score(test.limit(5), model).toPandas()
     alone = a.toPandas().set_index("transaction_id").loc[few.transaction_id]
     assert np.allclose(alone.fraud_probability.to_numpy(), few.fraud_probability.to_numpy())
+
+
+def test_boosted_trees_beat_the_quality_bar_at_sf01(spark, data_root):
+    """At sf0.1 the test rows hold enough fraud for the planted signal to show."""
+    scored = PM.train_gbt_model(spark, f"{data_root}/sf0.1")
+    from fraudscope.operators import evaluate as E
+    auc = E.roc_auc(scored, "is_fraud", "fraud_probability").first().auc
+    assert auc >= 0.65
+    p = scored.agg(F.min("fraud_probability"), F.max("fraud_probability")).first()
+    assert 0.0 <= p[0] <= p[1] <= 1.0
+    assert scored.filter((F.col("fraud_probability") > 0.5) != (F.col("predicted") == 1)).count() == 0
