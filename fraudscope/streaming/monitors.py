@@ -92,3 +92,16 @@ def monitor_recent(sdf: DataFrame, state: str, out: str, checkpoint: str, n: int
 
     writer = sdf.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     return trigger_writer(writer, **trigger).start()
+
+
+def alert_stream(sdf: DataFrame, path: str, checkpoint: str, threshold: float = 800,
+                 key: str = "transaction_id", **trigger):
+    """Append one alert per transaction id above ``threshold`` to ``path``.
+
+    Streaming de-duplication keeps the ids already alerted in the checkpointed state, so a
+    redelivered payment never alerts twice, across batches and restarts. No watermark: a
+    redelivery may come at any time.
+    """
+    from fraudscope.operators.alerts import alerts
+    from fraudscope.streaming.sources import append_stream
+    return append_stream(alerts(sdf, threshold).dropDuplicates([key]), path, checkpoint, **trigger)
