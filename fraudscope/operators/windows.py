@@ -8,7 +8,7 @@ task. Top-N per key uses ``row_number() <= n``, which Spark plans with a partial
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,60 +33,95 @@ def rolling_avg_by_window(df: DataFrame, key: str = "card_number", ts: str = "ts
 _SUM_TYPE = "decimal(38,10)"
 
 
-def rolling_avg(df: DataFrame, key: str = "card_number", ts: str = "ts", value: str = "amount",
-                days: Sequence[int] = (7, 30, 60), name: str = "avg_{value}_{n}d",
-                id_col: str = "transaction_id", block_micros: int = MICROS_PER_DAY) -> DataFrame:
-    """Trailing mean of ``value`` over ``[t - N days, t]`` on every row, per key.
+def trailing_totals(df: DataFrame, spans: Mapping[str, int], key: str = "card_number",
+                    ts: str = "ts", value: str = "amount", id_col: str = "transaction_id",
+                    block_micros: int = MICROS_PER_DAY) -> DataFrame:
+    """Per row and span: rows, non-null values and their sum over ``[t - span, t]`` of the key.
 
-    Both ends are included to the microsecond and rows with the same time are inside each
-    other's frames. Null values are ignored; a frame without values gives null. ``df`` must be
-    unique on ``id_col`` and have non-null ``key`` and ``ts``.
+    ``spans`` maps a label to a length in microseconds. Both ends are included to the
+    microsecond and rows with the same time are inside each other's frames. ``df`` must be
+    unique on ``id_col`` with non-null ``key`` and ``ts``. Returns ``id_col`` plus
+    ``_rows_{label}``, ``_vals_{label}`` and ``_sum_{label}`` (an exact decimal).
 
     Computed as differences of per-key running sums, so no task ever holds a whole key:
 
-    1. every row, plus one probe per window at ``t - N days - 1us`` (weight 0), is placed in a
+    1. every row, plus one weightless probe per span at ``t - span - 1us``, is placed in a
        (key, time block) bucket;
     2. bucket totals, and per key their running totals over blocks, give each bucket's offset
        (one row per bucket, so even the busiest key is a short series);
     3. within a bucket a RANGE running sum (ties included) plus the offset is the key's running
-       sum at that instant; a probe's value is the sum strictly before its window;
-    4. one aggregate by row id subtracts probe from row: ``mean = (S(t) - S(<t-N)) /
-       (C(t) - C(<t-N))``. Sums are exact decimals, so the difference has no rounding error.
+       total at that instant; a probe's value is the total strictly before its window;
+    4. one aggregate by row id subtracts probe from row.
     """
     us = F.unix_micros(F.col(ts))
     amt = F.col(value).cast(_SUM_TYPE)
     zero = F.lit(0).cast(_SUM_TYPE)
-    weight = F.when(amt.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
-    # One row for the payment itself (n = 0) and one weightless probe per window, expanded
+    nothing = F.lit(0).cast("long")
+    labels = list(spans)
+    # One row for the payment itself (p = 0) and one weightless probe per span, expanded
     # in-stream from a single scan.
     expanded = F.array(
-        F.struct(F.lit(0).alias("_n"), us.alias("_us"), F.coalesce(amt, zero).alias("_s"),
-                 weight.alias("_c")),
-        *[F.struct(F.lit(n).alias("_n"), (us - F.lit(n * MICROS_PER_DAY + 1)).alias("_us"),
-                   zero.alias("_s"), F.lit(0).cast("long").alias("_c")) for n in days])
+        F.struct(F.lit(0).alias("_p"), us.alias("_us"), F.coalesce(amt, zero).alias("_s"),
+                 F.when(amt.isNotNull(), 1).otherwise(0).cast("long").alias("_c"),
+                 F.lit(1).cast("long").alias("_r")),
+        *[F.struct(F.lit(i + 1).alias("_p"), (us - F.lit(spans[lab] + 1)).alias("_us"),
+                   zero.alias("_s"), nothing.alias("_c"), nothing.alias("_r"))
+          for i, lab in enumerate(labels)])
     points = (df.select(F.col(id_col).alias("_id"), F.col(key).alias("_k"), F.inline(expanded))
               .withColumn("_b", F.floor(F.col("_us") / F.lit(block_micros)).cast("long")))
 
-    buckets = points.groupBy("_k", "_b").agg(F.sum("_s").alias("_bs"), F.sum("_c").alias("_bc"))
+    totals = ("_s", "_c", "_r")
+    buckets = points.groupBy("_k", "_b").agg(*[F.sum(t).alias(f"_b{t}") for t in totals])
     before = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = buckets.select("_k", "_b",
-                             F.coalesce(F.sum("_bs").over(before), F.lit(0).cast(_SUM_TYPE)).alias("_os"),
-                             F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_oc"))
+    offsets = buckets.select("_k", "_b", *[
+        F.coalesce(F.sum(f"_b{t}").over(before), zero if t == "_s" else nothing).alias(f"_o{t}")
+        for t in totals])
     inside = (Window.partitionBy("_k", "_b").orderBy("_us")
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    sums = points.join(offsets, ["_k", "_b"]).select(
-        "_id", "_n", (F.col("_os") + F.sum("_s").over(inside)).alias("_S"),
-        (F.col("_oc") + F.sum("_c").over(inside)).alias("_C"))
-
-    at = {m: F.max(F.when(F.col("_n") == m, F.col("_S"))) for m in [0, *days]}
-    cnt = {m: F.max(F.when(F.col("_n") == m, F.col("_C"))) for m in [0, *days]}
-    per_row = sums.groupBy("_id").agg(*[at[m].alias(f"_S{m}") for m in at],
-                                      *[cnt[m].alias(f"_C{m}") for m in cnt])
-    means = {name.format(value=value, n=n): F.try_divide(
-        (F.col("_S0") - F.col(f"_S{n}")).cast("double"),
-        (F.col("_C0") - F.col(f"_C{n}")).cast("double")) for n in days}
-    result = per_row.select(F.col("_id").alias(id_col), *[e.alias(k) for k, e in means.items()])
-    return df.join(result, id_col)
+    running = points.join(offsets, ["_k", "_b"]).select(
+        "_id", "_p", *[(F.col(f"_o{t}") + F.sum(t).over(inside)).alias(f"_R{t}") for t in totals])
+
+    picks = [F.max(F.when(F.col("_p") == p, F.col(f"_R{t}"))).alias(f"_R{t}{p}")
+             for p in range(len(labels) + 1) for t in totals]
+    per_row = running.groupBy("_id").agg(*picks)
+    out = [F.col("_id").alias(id_col)]
+    for i, lab in enumerate(labels, start=1):
+        out += [(F.col(f"_R_r0") - F.col(f"_R_r{i}")).alias(f"_rows_{lab}"),
+                (F.col(f"_R_c0") - F.col(f"_R_c{i}")).alias(f"_vals_{lab}"),
+                (F.col(f"_R_s0") - F.col(f"_R_s{i}")).alias(f"_sum_{lab}")]
+    return per_row.select(*out)
+
+
+def rolling_avg(df: DataFrame, key: str = "card_number", ts: str = "ts", value: str = "amount",
+                days: Sequence[int] = (7, 30, 60), name: str = "avg_{value}_{n}d",
+                id_col: str = "transaction_id", block_micros: int = MICROS_PER_DAY) -> DataFrame:
+    """Trailing mean of ``value`` over ``[t - N days, t]`` on every row, per key.
+
+    Both ends are included to the microsecond and rows with the same time are inside each
+    other's frames; null values are ignored and a frame without values gives null. Built on
+    ``trailing_totals`` (exact decimal sums), so a key with a large share of all rows is split
+    across (key, day) buckets instead of being sorted in one task.
+    """
+    spans = {str(n): n * MICROS_PER_DAY for n in days}
+    totals = trailing_totals(df, spans, key, ts, value, id_col, block_micros)
+    means = totals.select(id_col, *[F.try_divide(F.col(f"_sum_{n}").cast("double"),
+                                                 F.col(f"_vals_{n}").cast("double"))
+                                    .alias(name.format(value=value, n=n)) for n in days])
+    return df.join(means, id_col)
+
+
+def velocity(df: DataFrame, spans: Mapping[str, int], key: str = "card_number", ts: str = "ts",
+             value: str = "amount", id_col: str = "transaction_id",
+             block_micros: int = 3_600_000_000) -> DataFrame:
+    """Per row: payments (``tx_count_{label}``) and summed amount (``amount_{label}``, null
+    without amounts) of the same key over each trailing span, the row itself included."""
+    totals = trailing_totals(df, spans, key, ts, value, id_col, block_micros)
+    cols = []
+    for lab in spans:
+        cols += [F.col(f"_rows_{lab}").alias(f"tx_count_{lab}"),
+                 F.when(F.col(f"_vals_{lab}") > 0, F.col(f"_sum_{lab}").cast("double"))
+                 .alias(f"amount_{lab}")]
+    return df.join(totals.select(id_col, *cols), id_col)
 
 
 def latest_per_key(df: DataFrame, key: str = "card_number", ts: str = "ts",
