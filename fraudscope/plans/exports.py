@@ -71,12 +71,14 @@ EXPORT_ALERTS_JSONL_SQL = """SELECT transaction_id, scored_at, score, amount, ch
 FROM (SELECT DISTINCT * FROM scored_feed) WHERE score > 800 AND NOT isnan(score)"""
 
 
-def export_threshold_report_csv(spark: SparkSession, data_dir: str, out: str | None = None
-                                ) -> DataFrame:
-    """Write the threshold sweep as a one-file CSV report with a header line (a rerun
-    replaces it) and read it back under the declared schema."""
+def export_threshold_report_csv(spark: SparkSession, data_dir: str, out: str | None = None,
+                                replace: bool = False) -> DataFrame:
+    """Write the threshold sweep as a one-file CSV report with one header line and read it
+    back under the declared schema. Rerunning into a report folder the caller owns
+    (``replace=True``) replaces the report instead of appending a second header."""
     out = out or f"{run_dir(spark, 'exports')}/threshold_report_csv"
-    IO.write_csv(M.threshold_sweep(unique_scored(spark, data_dir, ("transaction_id", "score", "is_fraud", "amount"))), out, single_file=True)
+    sweep = M.threshold_sweep(unique_scored(spark, data_dir, ("transaction_id", "score", "is_fraud", "amount")))
+    IO.write_csv(sweep, out, mode="overwrite" if replace else "errorifexists", single_file=True)
     return IO.read_csv(spark, out, THRESHOLD_REPORT_SCHEMA)
 
 

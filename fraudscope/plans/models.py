@@ -101,7 +101,7 @@ def train_gbt(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str, D
     bins = MD.max_bins(both, SPEC)
     model = MD.fit(both, SPEC, MD.gbt(SPEC, bins))
     path = f"{run_dir(spark, 'models')}/gbt"
-    model.write().overwrite().save(path)
+    model.write().save(path)
     _MODELS[_session_key(spark, data_dir, "gbt")] = path
     return PipelineModel.load(path), path, test
 
@@ -122,7 +122,7 @@ def train_gbt_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model, path, test = train_gbt(spark, data_dir)
     scored = MD.score(test, model, keep=("transaction_id", "is_fraud", "amount")).cache()
     report = {"auc": _auc(scored), **_decline(scored)}
-    spark.createDataFrame([report]).write.mode("overwrite").json(f"{path}_test_report")
+    spark.createDataFrame([report]).write.json(f"{path}_test_report")
     log.info("boosted trees, test rows: %s", report)
     return scored.select("transaction_id", "is_fraud", "fraud_probability", "predicted")
 
@@ -134,12 +134,12 @@ def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     train = fit_rows.unionByName(valid)
     model = MD.fit(train, SPEC, MD.forest(MD.max_bins(train, SPEC)))
     path = f"{run_dir(spark, 'models')}/forest"
-    model.write().overwrite().save(path)
+    model.write().save(path)
     model = PipelineModel.load(path)
     scored = MD.score(test, model, keep=("transaction_id", "is_fraud")).cache()
     metrics = E.classification_metrics(scored.withColumn("_s", F.col("predicted").cast("double")),
                                        0.5, "is_fraud", "_s").first().asDict()
-    spark.createDataFrame([metrics]).write.mode("overwrite").json(f"{path}_test_report")
+    spark.createDataFrame([metrics]).write.json(f"{path}_test_report")
     log.info("random forest, test rows: %s", metrics)
     return scored
 
@@ -183,10 +183,10 @@ def tune_by_auc(spark: SparkSession, data_dir: str, trials: int = 25, seed: int
              m["val_auc"]) for i, (p, m, _) in enumerate(results)]
     best = _best(results, "val_auc")
     path = f"{run_dir(spark, 'models')}/gbt_best_auc"
-    results[best][2].write().overwrite().save(path)
+    results[best][2].write().save(path)
     table = spark.createDataFrame(rows, TRIAL_SCHEMA_AUC)
     out = f"{path}_trials"
-    table.write.mode("overwrite").parquet(out)
+    table.write.parquet(out)
     _MODELS[key] = path
     return spark.read.parquet(out), path
 
@@ -218,10 +218,10 @@ def tune_gbt_by_fraud_value(spark: SparkSession, data_dir: str, trials: int = 10
     final = MD.fit(fit_rows.unionByName(valid), SPEC,
                    MD.gbt_for(params, SPEC, bins, max_iter=rounds, validation_col=None))
     path = f"{run_dir(spark, 'models')}/gbt_best_value"
-    final.write().overwrite().save(path)
+    final.write().save(path)
     scored = MD.score(test, PipelineModel.load(path), keep=("transaction_id", "is_fraud", "amount"))
     report = {"test_auc": _auc(scored), **_decline(scored)}
-    spark.createDataFrame([report]).write.mode("overwrite").json(f"{path}_test_report")
+    spark.createDataFrame([report]).write.json(f"{path}_test_report")
     log.info("fraud-value tuning winner %s, test rows: %s", params, report)
     rows = [(i + 1, float(p["learning_rate"]), int(p["num_leaves"]), int(p["max_depth"]),
              m["val_fraud_value_detection_rate"], m["val_fraud_detection_rate"], m["val_auc"])

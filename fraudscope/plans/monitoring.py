@@ -252,7 +252,7 @@ def emit_alerts(spark: SparkSession, data_dir: str, threshold: float = 800,
                 out: str | None = None) -> DataFrame:
     """One alert per scored transaction above 800, written to an alert table and read back."""
     out = out or f"{run_dir(spark, 'alerts')}/alerts"
-    AL.alerts(unique_scored(spark, data_dir, AL.ALERT_COLUMNS), threshold).write.mode("overwrite").parquet(out)
+    AL.alerts(unique_scored(spark, data_dir, AL.ALERT_COLUMNS), threshold).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -2,7 +2,8 @@
 
 Readers always take a declared schema (no inference job, and codes such as MCC ``0742`` stay
 text). Writers produce folders of part files, one per task, so writing scales with the data;
-small reports may be coalesced to a single part.
+small reports may be coalesced to a single part. Writers refuse to replace an existing folder
+unless the caller asks for ``overwrite``.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import types as T
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
-    """Overwrite (schema included) or append a Parquet table; optional partition columns
-    (e.g. a date) let later filters prune whole folders."""
+    """Write a new Parquet table (or ``append``; ``overwrite`` only when the caller owns the
+    path); optional partition columns (e.g. a date) let later filters prune whole folders."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -41,18 +42,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .option("timestampFormat", ISO_TIMESTAMP).csv(path))
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False
               ) -> None:
     """CSV with exactly one header line per part file and none among the data rows.
 
-    ``overwrite`` replaces a previous report instead of appending a second header.
+    Never appends to an existing report (which would add a second header); with
+    ``mode="overwrite"`` a caller replaces a report it owns.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode(mode).option("header", True).option("timestampFormat", ISO_TIMESTAMP)
      .csv(path))
 
 
-def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON object per line, keys equal to column names, timestamps as ISO-8601 text."""
     df.write.mode(mode).option("timestampFormat", ISO_TIMESTAMP).json(path)
 

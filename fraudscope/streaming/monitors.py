@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fraudscope.operators import monitor as M
 from fraudscope.operators.prepare import clean_score
-from fraudscope.streaming.sources import complete_to_table, trigger_writer
+from fraudscope.streaming.sources import complete_to_table, trigger_writer, write_batch
 
 
 def running_label_counts(sdf: DataFrame, segment: str | None = None, label: str = "is_fraud"
@@ -64,9 +64,9 @@ def monitor_recent(sdf: DataFrame, state: str, out: str, checkpoint: str, n: int
     """Keep detection metrics and score histograms over the newest ``n`` rows current.
 
     For batch ``b``: newest rows = top ``n`` of (rows saved by the latest earlier batch, plus
-    this batch's rows), ids counted once; saved to ``state/batch=b`` and the reports under
-    ``out`` are overwritten. Re-running batch ``b`` reads the same earlier state and rewrites
-    the same files.
+    this batch's rows), ids counted once; saved to ``state/batch=b``, and the reports to
+    ``out/<report>/batch=b`` (read with ``read_latest``). Re-running batch ``b`` reads the same
+    earlier state and rewrites only its own folders.
     """
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -82,13 +82,13 @@ def monitor_recent(sdf: DataFrame, state: str, out: str, checkpoint: str, n: int
             prior = None
         pool = rows if prior is None else prior.unionByName(rows)
         newest = M.most_recent(pool.dropDuplicates([key]), n, ts, key)
-        newest.write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+        write_batch(newest, state, batch_id)
         kept = spark.read.parquet(f"{state}/batch={batch_id}")
-        M.detection_rates(kept.agg(*M.detection_columns(threshold))).write.mode(
-            "overwrite").parquet(f"{out}/detection")
-        M.histogram(kept, "score", bins).write.mode("overwrite").parquet(f"{out}/histogram_{n}")
-        M.histogram(M.most_recent(kept, small_n, ts, key), "score", bins).write.mode(
-            "overwrite").parquet(f"{out}/histogram_{small_n}")
+        write_batch(M.detection_rates(kept.agg(*M.detection_columns(threshold))),
+                    f"{out}/detection", batch_id)
+        write_batch(M.histogram(kept, "score", bins), f"{out}/histogram_{n}", batch_id)
+        write_batch(M.histogram(M.most_recent(kept, small_n, ts, key), "score", bins),
+                    f"{out}/histogram_{small_n}", batch_id)
 
     writer = sdf.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     return trigger_writer(writer, **trigger).start()

@@ -153,7 +153,9 @@ def test_shapley_linear_model_is_exact(spark):
 def test_csv_report_rerun_has_one_header(spark, sf0001, tmp_path):
     out = str(tmp_path / "report")
     PE.export_threshold_report_csv(spark, sf0001, out)
-    back = PE.export_threshold_report_csv(spark, sf0001, out)
+    with pytest.raises(Exception):
+        PE.export_threshold_report_csv(spark, sf0001, out)
+    back = PE.export_threshold_report_csv(spark, sf0001, out, replace=True)
     lines = "".join(open(p).read() for p in __import__("glob").glob(f"{out}/*.csv")).splitlines()
     assert sum(1 for line in lines if line.startswith("threshold,")) == 1
     assert back.count() == 5
