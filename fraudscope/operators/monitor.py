@@ -201,17 +201,20 @@ def threshold_impact(df: DataFrame, thresholds: Sequence[float] = THRESHOLDS,
 
 
 def score_distribution_by(df: DataFrame, segment: str = "channel", ts: str = "scored_at",
-                          score: str = "score", width: float = 50.0, bins: int = 20
-                          ) -> DataFrame:
-    """Score histogram per segment and UTC day in fixed bins over ``[0, width * bins]``.
+                          score: str = "score", width: float = 50.0, bins: int = 20,
+                          period: str = "day") -> DataFrame:
+    """Score histogram per segment and UTC period (``day`` or ``week``, weeks starting on
+    Monday) in fixed bins over ``[0, width * bins]``; the column is named after the period.
 
     The top score belongs to the last bin. ``share`` is the bin's rows over the scored rows of
-    its segment and day: a window over the already aggregated (segment, day, bin) table.
+    its segment and period: a window over the already aggregated (segment, period, bin) table.
     """
     s = nan_to_null(score)
     b = fixed_bin(s, width, bins, clamp_top=True)
+    day = F.to_date(F.col(ts))
+    when = day if period == "day" else F.to_date(F.date_trunc("week", F.col(ts)))
     counted = (df.filter(s.isNotNull())
-               .groupBy(F.col(segment), F.to_date(F.col(ts)).alias("day"), b.alias("bin"))
+               .groupBy(F.col(segment), when.alias(period), b.alias("bin"))
                .agg(F.count(F.lit(1)).alias("rows")))
-    per_day = Window.partitionBy(segment, "day")
-    return counted.withColumn("share", F.col("rows") / F.sum("rows").over(per_day))
+    per_period = Window.partitionBy(segment, period)
+    return counted.withColumn("share", F.col("rows") / F.sum("rows").over(per_period))

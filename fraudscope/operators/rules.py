@@ -40,6 +40,24 @@ def basic_feed_rules(merchant: str = "merchant_id", amount: str = "amount",
             (F.col(channel) == "online", 0.01)]
 
 
+def segment_feed_rules(merchant: str = "merchant_id", amount: str = "amount",
+                       channel: str = "channel", country: str = "country",
+                       segment: str = "customer_segment") -> list[tuple[Column, float]]:
+    """Segmented feed preset (base 0.04): the basic rules plus country US +0.02 and the vip
+    segment +0.01."""
+    return basic_feed_rules(merchant, amount, channel) + [
+        (F.col(country) == "US", 0.02), (F.col(segment) == "vip", 0.01)]
+
+
+def ecommerce_feed_rules(merchant: str = "merchant_id", amount: str = "amount",
+                         channel: str = "channel") -> list[tuple[Column, float]]:
+    """E-commerce feed preset (base 0.05): risky merchant +0.05, amount over 1000 +0.02,
+    online +0.01."""
+    return [(F.col(merchant).isin(*RISKY_FEED_MERCHANTS), 0.05),
+            (F.col(amount) > 1000, 0.02),
+            (F.col(channel) == "online", 0.01)]
+
+
 def card_rules(risky_merchant: Column, amount: str = "amount", card_type: str = "card_type",
                attempts: str = "attempts") -> list[tuple[Column, float]]:
     """Card preset (base 0.03): high-risk merchant +0.04, amount over 1000 +0.02,
@@ -48,6 +66,8 @@ def card_rules(risky_merchant: Column, amount: str = "amount", card_type: str =
             (F.col(card_type) == "debit", 0.03), (F.col(attempts) > 3, 0.03)]
 
 
+#: Base rate of each preset; the rules are ``basic_feed_rules``, ``segment_feed_rules``,
+#: ``ecommerce_feed_rules`` and ``card_rules``.
 PRESETS: Mapping[str, float] = {"basic": 0.04, "segment": 0.04, "ecommerce": 0.05, "card": 0.03}
 
 

@@ -35,7 +35,7 @@ def ingest_feed_records(spark: SparkSession, data_dir: str, out: str | None = No
     out = out or run_dir(spark, "feed")
     raw = table(spark, data_dir, "feed_records")
     parsed = FD.parse_feed(raw)
-    IO.write_table(FD.quarantined(parsed, raw), f"{out}/quarantine")
+    IO.write_table(FD.quarantined(parsed), f"{out}/quarantine")
     IO.write_table(FD.clean_records(parsed), f"{out}/transactions")
     return spark.read.parquet(f"{out}/transactions")
 

@@ -57,8 +57,10 @@ def parse_feed(raw: DataFrame) -> DataFrame:
     fraud_text = F.lower(F.trim(F.col("fraud")))
     mcc_text = F.trim(F.col("mcc"))
     digits = F.regexp_replace(F.col("card_number"), r"[^0-9]", "")
+    raw_text = F.struct(*[F.col(c) for c in ("timestamp", "merchant_id", "amount", "channel",
+                                             "currency", "fraud", "mcc", "card_number")])
     typed = body.select(
-        "source_file", "line_no", "transaction_id",
+        "source_file", "line_no", "transaction_id", raw_text.alias("raw"),
         parse_time(F.col("timestamp")).alias("ts"),
         F.expr("try_cast(trim(merchant_id) AS BIGINT)").alias("merchant_id"),
         F.when(amount_text.rlike(DECIMAL), amount_text.cast("double")).alias("amount"),
@@ -86,7 +88,7 @@ def clean_records(parsed: DataFrame) -> DataFrame:
         "transaction_id", *[F.col(f"_r.{c}").alias(c) for c in CLEAN_COLUMNS[1:]])
 
 
-def quarantined(parsed: DataFrame, raw: DataFrame) -> DataFrame:
+def quarantined(parsed: DataFrame) -> DataFrame:
     """Rejected records with their file, line, reason and the original text fields."""
-    rejected = parsed.filter(F.col("reason").isNotNull()).select("source_file", "line_no", "reason")
-    return rejected.join(raw.dropDuplicates(["source_file", "line_no"]), ["source_file", "line_no"])
+    return parsed.filter(F.col("reason").isNotNull()).select(
+        "source_file", "line_no", "reason", "transaction_id", "raw.*")

@@ -146,3 +146,36 @@ def test_rolling_prefix_sums_equal_single_window(eight, spark, block_hours):
     got, want = by_id(a, "avg_amount_7d"), by_id(b, "avg_amount_7d")
     assert got == pytest.approx(want)
     assert by_id(a, "avg_amount_30d") == pytest.approx(by_id(b, "avg_amount_30d"))
+
+
+def test_factory_equals_outer_join_of_single_windows(eight):
+    """One fused aggregate equals the full outer join of one aggregate per window."""
+    from fraudscope.operators import joins as J
+    fused = A.feature_factory(eight, "2024-01-15", {7: ("tx_count",), 30: ("avg_amount",)})
+    parts = [A.feature_factory(eight, "2024-01-15", {7: ("tx_count",)}).filter("tx_count_7d IS NOT NULL"),
+             A.feature_factory(eight, "2024-01-15", {30: ("avg_amount",)})]
+    joined = J.merge_feature_sets(parts, "customer_id")
+    assert sorted(fused.collect()) == sorted(joined.select(*fused.columns).collect())
+    with pytest.raises(ValueError):
+        J.merge_feature_sets([parts[0], parts[0]], "customer_id")
+
+
+def test_rule_presets(spark):
+    from fraudscope.operators import rules as R
+    # Made-up feed rows.
+    df = spark.createDataFrame([(101, 900.0, "online", "US", "vip"), (5, 10.0, "instore", "GB", None)],
+                               "merchant_id int, amount double, channel string, country string, customer_segment string")
+    seg = [r[0] for r in df.select(R.risk_score(0.04, R.segment_feed_rules())).collect()]
+    eco = [r[0] for r in df.select(R.risk_score(0.05, R.ecommerce_feed_rules())).collect()]
+    assert seg == pytest.approx([0.15, 0.04]) and eco == pytest.approx([0.11, 0.05])
+
+
+def test_score_distribution_by_week(spark):
+    df = spark.createDataFrame([("a", "online", "2025-01-06 10:00:00", 1000.0),
+                                ("b", "online", "2025-01-12 10:00:00", 10.0),
+                                ("c", "online", "2025-01-13 10:00:00", float("nan"))],
+                               "transaction_id string, channel string, scored_at string, score double") \
+        .withColumn("scored_at", F.to_timestamp("scored_at"))
+    rows = M.score_distribution_by(df, period="week").orderBy("bin").collect()
+    assert [(str(r.week), r.bin, r.rows, r.share) for r in rows] == [
+        ("2025-01-06", 0, 1, 0.5), ("2025-01-06", 19, 1, 0.5)]
