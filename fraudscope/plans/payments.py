@@ -194,7 +194,7 @@ def rule_risk_score_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basic rule score on the raw feed, one row per (source_file, line_no)."""
     feed = table(spark, data_dir, "feed_records").filter(
         F.col("transaction_id").isNull() | (F.col("transaction_id") != "transaction_id"))
-    feed = feed.dropDuplicates(["source_file", "line_no"]).select(
+    feed = feed.distinct().select(
         "source_file", "line_no", "transaction_id",
         F.expr("try_cast(trim(merchant_id) AS BIGINT)").alias("merchant_id"),
         F.expr("try_cast(trim(amount) AS DOUBLE)").alias("amount"),

@@ -52,7 +52,7 @@ def parse_feed(raw: DataFrame) -> DataFrame:
     """
     body = raw.filter(F.col("transaction_id").isNull()
                       | (F.col("transaction_id") != F.lit("transaction_id")))
-    body = body.dropDuplicates(["source_file", "line_no"])
+    body = body.distinct()  # a file landed twice repeats (file, line) with identical fields
     amount_text = F.trim(F.col("amount"))
     fraud_text = F.lower(F.trim(F.col("fraud")))
     mcc_text = F.trim(F.col("mcc"))
