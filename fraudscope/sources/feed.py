@@ -30,7 +30,7 @@ def read_landed(spark: SparkSession, path: str, fmt: str) -> DataFrame:
         df = spark.read.schema(text_schema).option("header", True).csv(path)
     else:
         df = spark.read.schema(text_schema).json(path)
-    return df.withColumn("source_file", F.coalesce(F.col("source_file"), F.input_file_name()))
+    return df.withColumn("source_file", F.coalesce(F.col("source_file"), F.col("_metadata.file_path")))
 
 
 def parse_time(col: Column) -> Column:
