@@ -1,10 +1,15 @@
 """Model and score evaluation: exact ranks at scale, ROC AUC, decline-rate metrics, splits.
 
-Exact global ranks are the hard part: a window without ``partitionBy`` (or one partitioned by
-a binary label) funnels every row through one task. ``running_total`` instead range-partitions
-the rows on the full sort key (the tie-breaking id included, so heavy ties still split), fixes
-that layout with a reliable checkpoint, sums each partition (one small row per partition),
-and adds the preceding partitions' totals as offsets to per-partition running sums.
+Exact ranks are the hard part: a window without ``partitionBy`` (or one partitioned by a
+binary label) funnels every row through one task. Two tools avoid that:
+
+* ``kth_row`` finds the row at a given rank (the last declined payment, a class's last test
+  row) from a bounded sample, one counting aggregate and a ranked bracket of at most
+  ``SINGLE_TASK_ROWS`` rows; the cut is then a predicate, so the rows are never shuffled.
+* ``running_total`` gives running sums over a total order. Small inputs (one row per distinct
+  score, for AUC and recalibration) use one window; large ones are range-partitioned on the full
+  sort key (the tie-breaking id included, so heavy ties still split), pinned by a reliable
+  checkpoint, and offset by the preceding partitions' totals.
 """
 
 from __future__ import annotations
@@ -12,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import cmp_to_key
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -82,6 +88,103 @@ def running_total(df: DataFrame, order: Sequence[Column], weight: str | None = N
     return ranked, total
 
 
+#: One sort key: (column, ascending, nulls_last).
+OrderKey = tuple[str, bool, bool]
+
+#: Rows drawn (on average) to bracket a target rank.
+SAMPLE_ROWS = 100_000
+
+
+def sort_columns(spec: Sequence[OrderKey]) -> list[Column]:
+    out = []
+    for name, asc, nulls_last in spec:
+        c = F.col(name)
+        if asc:
+            out.append(c.asc_nulls_last() if nulls_last else c.asc_nulls_first())
+        else:
+            out.append(c.desc_nulls_last() if nulls_last else c.desc_nulls_first())
+    return out
+
+
+def _key_before(name: str, asc: bool, nulls_last: bool, v) -> tuple[Column, Column]:
+    """(column strictly before v, column equal to v) for one sort key, nulls handled."""
+    c = F.col(name)
+    if v is None:
+        return (c.isNotNull() if nulls_last else F.lit(False)), c.isNull()
+    cmp = (c < F.lit(v)) if asc else (c > F.lit(v))
+    before = (c.isNull() & F.lit(not nulls_last)) | (c.isNotNull() & F.coalesce(cmp, F.lit(False)))
+    return before, c.isNotNull() & (c == F.lit(v))
+
+
+def before_row(spec: Sequence[OrderKey], row) -> Column:
+    """Rows strictly before ``row`` in the total order ``spec`` (lexicographic)."""
+    tail = F.lit(False)
+    for name, asc, nulls_last in reversed(spec):
+        lt, eq = _key_before(name, asc, nulls_last, row[name])
+        tail = lt | (eq & tail)
+    return tail
+
+
+def equal_row(spec: Sequence[OrderKey], row) -> Column:
+    out = F.lit(True)
+    for name, asc, nulls_last in spec:
+        out = out & _key_before(name, asc, nulls_last, row[name])[1]
+    return out
+
+
+def at_or_before_row(spec: Sequence[OrderKey], row) -> Column:
+    return before_row(spec, row) | equal_row(spec, row)
+
+
+def _python_key(spec: Sequence[OrderKey]):
+    def compare(a, b):
+        for name, asc, nulls_last in spec:
+            x, y = a[name], b[name]
+            if x == y:
+                continue
+            if x is None or y is None:
+                return (1 if x is None else -1) * (1 if nulls_last else -1)
+            return (-1 if x < y else 1) * (1 if asc else -1)
+        return 0
+    return cmp_to_key(compare)
+
+
+def kth_row(df: DataFrame, spec: Sequence[OrderKey], k: int, n: int | None = None,
+            seed: int = 17):
+    """The ``k``-th row (1-based) of ``df`` in the total order ``spec``, without ranking all rows.
+
+    Up to ``SINGLE_TASK_ROWS`` rows are ranked directly. Beyond that a seeded sample of about
+    ``SAMPLE_ROWS`` rows brackets the target rank with a wide margin, one aggregate counts the
+    rows before and inside the bracket, and only the bracket is ranked; a bracket that misses
+    is widened. The data is never shuffled or checkpointed as a whole.
+    """
+    names = [name for name, _, _ in spec]
+    rows = df.select(*names)
+    if n is None:
+        n = rows.count()
+    if not 1 <= k <= n:
+        raise ValueError(f"rank {k} outside 1..{n}")
+    if n <= SINGLE_TASK_ROWS:
+        ranked, _ = running_total(rows, sort_columns(spec), out="_rank")
+        return ranked.filter(F.col("_rank") == k).first()
+    fraction = min(1.0, SAMPLE_ROWS / n)
+    sample = sorted(rows.sample(False, fraction, seed).collect(), key=_python_key(spec))
+    size, p = len(sample), k / n
+    for widen in (6, 24, 96):
+        margin = widen * math.sqrt(max(size * p * (1 - p), 1.0)) + 10
+        lo_i, hi_i = math.floor(p * size - margin), math.ceil(p * size + margin)
+        lower = sample[lo_i] if 0 <= lo_i < size else None
+        upper = sample[hi_i] if 0 <= hi_i < size else None
+        before = before_row(spec, lower) if lower is not None else F.lit(False)
+        inside = ~before & (at_or_before_row(spec, upper) if upper is not None else F.lit(True))
+        counts = rows.agg(count_if(before).alias("b"), count_if(inside).alias("w")).first()
+        if counts["b"] < k <= counts["b"] + counts["w"] and counts["w"] <= SINGLE_TASK_ROWS:
+            ranked, _ = running_total(rows.filter(inside), sort_columns(spec), out="_rank")
+            return ranked.filter(F.col("_rank") == k - counts["b"]).first()
+    ranked, _ = running_total(rows, sort_columns(spec), out="_rank", single_task_rows=0)
+    return ranked.filter(F.col("_rank") == k).first()
+
+
 def roc_auc(df: DataFrame, label: str = "is_fraud", score: str = "score") -> DataFrame:
     """Exact area under the ROC curve (rank-sum; a tie counts one half), no binning.
 
@@ -129,19 +232,21 @@ def evaluate_at_decline(df: DataFrame, decline_rate: float = 0.05, score: str =
     """Decline the first ``floor(n * rate)`` rows by score (descending, nulls last, ties by id
     ascending) and measure the share of fraud rows and fraud value declined.
 
-    ``n`` counts every row given, unscored ones included; a zero denominator gives 0.
+    ``n`` counts every row given, unscored ones included; a zero denominator gives 0. The last
+    declined row is found with ``kth_row``; "declined" is then a predicate (at or before that
+    row), so the report is one more aggregate.
     """
     rows = df.select(nan_to_null(score).alias("_s"), F.col(label).alias("_y"),
                      F.col(amount).alias("_a"), F.col(key).alias("_k"))
-    ranked, n = running_total(rows, [F.col("_s").desc_nulls_last(), F.col("_k").asc()],
-                              out="_rank")
+    spec = [("_s", False, True), ("_k", True, True)]
+    n = rows.count()
     k = math.floor(Decimal(str(decline_rate)) * n)
-    declined = F.col("_rank") <= F.lit(k)
+    declined = at_or_before_row(spec, kth_row(rows, spec, k, n)) if k > 0 else F.lit(False)
     fraud = F.col("_y") == 1
-    agg = ranked.agg(count_if(declined).alias("declined"),
-                     count_if(declined & fraud).alias("fraud_declined"),
-                     money_sum(F.col("_a"), declined & fraud).alias("value_declined"),
-                     count_if(fraud).alias("_fraud"), money_sum(F.col("_a"), fraud).alias("_value"))
+    agg = rows.agg(count_if(declined).alias("declined"),
+                   count_if(declined & fraud).alias("fraud_declined"),
+                   money_sum(F.col("_a"), declined & fraud).alias("value_declined"),
+                   count_if(fraud).alias("_fraud"), money_sum(F.col("_a"), fraud).alias("_value"))
     return agg.select("declined", "fraud_declined", "value_declined",
                       ratio(F.col("fraud_declined"), F.col("_fraud")).alias("fraud_detection_rate"),
                       ratio(F.col("value_declined"), F.col("_value"))
@@ -186,22 +291,27 @@ def recalibrate_threshold(df: DataFrame, genuine_decline_rate: float = 0.05,
 
 def stratified_split(df: DataFrame, label: str = "is_fraud", key: str = "transaction_id",
                      test_size: float = 0.3, seed: str = "42", out: str = "split",
-                     names: tuple[str, str] = ("test", "train")) -> DataFrame:
+                     names: tuple[str, str] = ("test", "train"), max_classes: int = 100
+                     ) -> DataFrame:
     """Exact per-class hold-out: within each label class of ``n`` rows, the first
     ``ceil(test_size * n)`` by ``(u(seed, key), key)`` are ``names[0]``, the rest ``names[1]``.
 
-    Depends only on the keys, so it ignores partitioning. ``sampleBy`` would be approximate.
+    Depends only on the keys, so it ignores partitioning (``sampleBy`` would be approximate).
+    Each class's last test row is found with ``kth_row``; the split itself is then a
+    projection with one predicate per class, with no join and no shuffle of the rows.
     """
-    u = uniform(seed, F.col(key))
-    keyed = df.select(F.col(key).alias("_k"), F.col(label).alias("_y"), u.alias("_u"))
-    ranked, _ = running_total(keyed, [F.col("_y").asc(), F.col("_u").asc(), F.col("_k").asc()],
-                              out="_rank")
-    classes = df.groupBy(F.col(label).alias("_y")).agg(F.count(F.lit(1)).alias("_n"))
-    before = classes.withColumn("_before", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_y").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    # Decimal arithmetic: ceil(0.3 * 10) must be 3, not the 4 that doubles give.
-    cut = F.ceil(F.col("_n") * F.lit(Decimal(str(test_size))))
-    labelled = (ranked.join(F.broadcast(before), "_y")
-                .withColumn(out, F.when(F.col("_rank") - F.col("_before") <= cut, names[0])
-                            .otherwise(names[1])))
-    return df.join(labelled.select(F.col("_k").alias(key), out), key)
+    keyed = df.withColumn("_u", uniform(seed, F.col(key)))
+    classes = keyed.groupBy(label).agg(F.count(F.lit(1)).alias("_n")).limit(max_classes + 1).collect()
+    if len(classes) > max_classes:
+        raise ValueError(f"more than {max_classes} label classes")
+    spec = [("_u", True, True), (key, True, True)]
+    is_test = F.lit(False)
+    for c in classes:
+        # Decimal arithmetic: ceil(0.3 * 10) must be 3, not the 4 that doubles give.
+        k = math.ceil(Decimal(str(test_size)) * c["_n"])
+        if k == 0:
+            continue
+        members = keyed.filter(F.col(label).eqNullSafe(F.lit(c[label])))
+        last = kth_row(members, spec, k, c["_n"])
+        is_test = is_test | (F.col(label).eqNullSafe(F.lit(c[label])) & at_or_before_row(spec, last))
+    return keyed.withColumn(out, F.when(is_test, names[0]).otherwise(names[1])).drop("_u")

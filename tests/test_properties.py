@@ -103,3 +103,15 @@ def test_histogram_counts_every_value_once(spark, rows, bins):
     assert sum(r.rows for r in hist) == len(values)
     if len(values):
         assert hist[0].lower == pytest.approx(values.min() - (0.5 if values.min() == values.max() else 0))
+
+
+@SETTINGS
+@given(rows=TABLES, rate=st.sampled_from([0.1, 0.5]))
+def test_decline_on_the_sampled_bracket_path(spark, monkeypatch, rows, rate):
+    """The bracket path gives the same cut as ranking everything."""
+    from fraudscope.operators import evaluate
+    direct = E.evaluate_at_decline(frame(spark, rows), rate).first()
+    monkeypatch.setattr(evaluate, "SINGLE_TASK_ROWS", 3)
+    monkeypatch.setattr(evaluate, "SAMPLE_ROWS", 5)
+    bracketed = E.evaluate_at_decline(frame(spark, rows), rate).first()
+    assert direct == bracketed
