@@ -128,3 +128,23 @@ def cutoff_counts(df: DataFrame, cutoff: str | dt.date, prefix: str, date_col: s
     end = cutoff if isinstance(cutoff, dt.date) else dt.date.fromisoformat(str(cutoff))
     return df.filter(F.col(date_col) <= F.lit(end)).agg(
         F.count(F.lit(1)).alias(f"{prefix}_rows"), count_if(F.col(label)).alias(f"{prefix}_fraud"))
+
+
+def label_transitions(versions: DataFrame, key: str = "transaction_id", label: str = "is_fraud"
+                      ) -> DataFrame:
+    """Rows whose label changed between consecutive versions, counted per (from, to, old,
+    new). One shuffle by key gathers each row's labels across versions (the label is wrapped
+    in a struct so that a null label is kept apart from a missing row); a null label is a
+    value of its own, so setting or clearing it counts."""
+    listed = sorted(r[0] for r in versions.select("version").distinct().collect())
+    per_key = versions.groupBy(key).agg(*[
+        F.max(F.when(F.col("version") == v, F.struct(F.col(label).alias("v")))).alias(f"_v{v}")
+        for v in listed])
+    steps = F.array(*[F.struct(F.lit(a).alias("from_version"), F.lit(b).alias("to_version"),
+                               F.col(f"_v{a}.v").alias("old_label"), F.col(f"_v{b}.v").alias("new_label"),
+                               (F.col(f"_v{a}").isNotNull() & F.col(f"_v{b}").isNotNull()).alias("_both"))
+                      for a, b in zip(listed, listed[1:])])
+    moves = per_key.select(F.inline(steps)).filter(
+        F.col("_both") & ~F.col("old_label").eqNullSafe(F.col("new_label")))
+    return moves.groupBy("from_version", "to_version", "old_label", "new_label").agg(
+        F.count(F.lit(1)).alias("rows"))

@@ -158,3 +158,20 @@ MERGE_LABEL_UPDATES_SQL = """WITH t AS (SELECT DISTINCT transaction_id, is_fraud
 u AS (SELECT DISTINCT transaction_id, is_fraud FROM label_updates WHERE round_day = 60)
 SELECT t.transaction_id, CASE WHEN u.transaction_id IS NOT NULL THEN u.is_fraud ELSE t.is_fraud END AS is_fraud
 FROM t LEFT JOIN u USING (transaction_id)"""
+
+
+def label_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each review round moved the labels: per consecutive pair of saved versions and
+    (old, new) label, the payments whose label changed, including rounds that reverse an
+    earlier decision or leave it undetermined."""
+    path = build_versions(spark, data_dir)
+    return L.label_transitions(L.read_all_versions(spark, path))
+
+
+LABEL_REVERSALS_SQL = f"""{VERSIONS_SQL},
+pairs AS (SELECT a.version AS from_version, b.version AS to_version, a.is_fraud AS old_label,
+                 b.is_fraud AS new_label
+          FROM allv a JOIN allv b ON a.transaction_id = b.transaction_id AND b.version = a.version + 1)
+SELECT from_version::INTEGER AS from_version, to_version::INTEGER AS to_version, old_label, new_label,
+       count(*) AS rows
+FROM pairs WHERE old_label IS DISTINCT FROM new_label GROUP BY ALL"""
