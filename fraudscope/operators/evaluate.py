@@ -149,6 +149,11 @@ def _python_key(spec: Sequence[OrderKey]):
     return cmp_to_key(compare)
 
 
+def _ranked_small(rows: DataFrame, spec: Sequence[OrderKey]) -> DataFrame:
+    """Row numbers by one window in one task: only for inputs proven to be small."""
+    return rows.withColumn("_rank", F.row_number().over(Window.orderBy(*sort_columns(spec))))
+
+
 def kth_row(df: DataFrame, spec: Sequence[OrderKey], k: int, n: int | None = None,
             seed: int = 17):
     """The ``k``-th row (1-based) of ``df`` in the total order ``spec``, without ranking all rows.
@@ -165,8 +170,7 @@ def kth_row(df: DataFrame, spec: Sequence[OrderKey], k: int, n: int | None = Non
     if not 1 <= k <= n:
         raise ValueError(f"rank {k} outside 1..{n}")
     if n <= SINGLE_TASK_ROWS:
-        ranked, _ = running_total(rows, sort_columns(spec), out="_rank")
-        return ranked.filter(F.col("_rank") == k).first()
+        return _ranked_small(rows, spec).filter(F.col("_rank") == k).first()
     fraction = min(1.0, SAMPLE_ROWS / n)
     sample = sorted(rows.sample(False, fraction, seed).collect(), key=_python_key(spec))
     size, p = len(sample), k / n
@@ -179,7 +183,7 @@ def kth_row(df: DataFrame, spec: Sequence[OrderKey], k: int, n: int | None = Non
         inside = ~before & (at_or_before_row(spec, upper) if upper is not None else F.lit(True))
         counts = rows.agg(count_if(before).alias("b"), count_if(inside).alias("w")).first()
         if counts["b"] < k <= counts["b"] + counts["w"] and counts["w"] <= SINGLE_TASK_ROWS:
-            ranked, _ = running_total(rows.filter(inside), sort_columns(spec), out="_rank")
+            ranked = _ranked_small(rows.filter(inside), spec)
             return ranked.filter(F.col("_rank") == k - counts["b"]).first()
     ranked, _ = running_total(rows, sort_columns(spec), out="_rank", single_task_rows=0)
     return ranked.filter(F.col("_rank") == k).first()
@@ -241,7 +245,13 @@ def evaluate_at_decline(df: DataFrame, decline_rate: float = 0.05, score: str =
     spec = [("_s", False, True), ("_k", True, True)]
     n = rows.count()
     k = math.floor(Decimal(str(decline_rate)) * n)
-    declined = at_or_before_row(spec, kth_row(rows, spec, k, n)) if k > 0 else F.lit(False)
+    if k == 0:
+        declined = F.lit(False)
+    elif n <= SINGLE_TASK_ROWS:  # proven small: rank in the same plan as the report
+        rows = _ranked_small(rows, spec)
+        declined = F.col("_rank") <= F.lit(k)
+    else:
+        declined = at_or_before_row(spec, kth_row(rows, spec, k, n))
     fraud = F.col("_y") == 1
     agg = rows.agg(count_if(declined).alias("declined"),
                    count_if(declined & fraud).alias("fraud_declined"),
