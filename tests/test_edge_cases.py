@@ -141,7 +141,7 @@ def test_rolling_prefix_sums_equal_single_window(eight, spark, block_hours):
         .withColumn("ts", F.to_timestamp("ts")).withColumn("txn_date", F.to_date("ts")) \
         .withColumn("card_type", F.lit("debit"))
     rows = eight.unionByName(extra)
-    a = W.rolling_avg(rows, "customer_id", days=(7, 30), block_micros=block_hours * 3_600_000_000)
+    a = W.rolling_avg_by_blocks(rows, "customer_id", days=(7, 30), block_micros=block_hours * 3_600_000_000)
     b = W.rolling_avg_by_window(rows, "customer_id", days=(7, 30))
     got, want = by_id(a, "avg_amount_7d"), by_id(b, "avg_amount_7d")
     assert got == pytest.approx(want)
@@ -179,3 +179,11 @@ def test_score_distribution_by_week(spark):
     rows = M.score_distribution_by(df, period="week").orderBy("bin").collect()
     assert [(str(r.week), r.bin, r.rows, r.share) for r in rows] == [
         ("2025-01-06", 0, 1, 0.5), ("2025-01-06", 19, 1, 0.5)]
+
+
+def test_velocity_blocks_equal_windows(eight, spark):
+    spans = {"1h": 3_600_000_000, "8d": 8 * 86_400_000_000}
+    a = W.velocity(eight, spans, "customer_id", hot_key_rows=0)
+    b = W.velocity(eight, spans, "customer_id")
+    for col in ("tx_count_1h", "amount_1h", "tx_count_8d", "amount_8d"):
+        assert by_id(a, col) == pytest.approx(by_id(b, col))
