@@ -93,13 +93,13 @@ def _decline(scored: DataFrame, score: str = "fraud_probability") -> dict:
 
 
 def train_gbt(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str, DataFrame]:
-    """Fit the boosted-tree model (rate 0.05, depth 6, at most 100 rounds, early stopping on
-    validation rows), save it, and return ``(reloaded model, path, test rows)``."""
+    """Fit the boosted-tree model (rate 0.05, depth 6, at most 100 rounds, stopping after 10
+    rounds without validation gain), save it, and return ``(reloaded model, path, test rows)``."""
     fit_rows, valid, test = prepared(spark, data_dir)
-    both = (MD.with_label(fit_rows, SPEC).withColumn("is_valid", F.lit(False))
-            .unionByName(MD.with_label(valid, SPEC).withColumn("is_valid", F.lit(True))))
-    bins = MD.max_bins(both, SPEC)
-    model = MD.fit(both, SPEC, MD.gbt(SPEC, bins))
+    bins = MD.max_bins(fit_rows.unionByName(valid), SPEC)
+    model, rounds = MD.fit_gbt_with_patience(fit_rows, valid, SPEC, bins, patience=10,
+                                             learning_rate=0.05, max_depth=6)
+    log.info("boosted trees keep %d rounds", rounds)
     path = f"{run_dir(spark, 'models')}/gbt"
     model.write().save(path)
     _MODELS[_session_key(spark, data_dir, "gbt")] = path

@@ -187,3 +187,11 @@ def test_velocity_blocks_equal_windows(eight, spark):
     b = W.velocity(eight, spans, "customer_id")
     for col in ("tx_count_1h", "amount_1h", "tx_count_8d", "amount_8d"):
         assert by_id(a, col) == pytest.approx(by_id(b, col))
+
+
+def test_patience_keeps_the_best_round_before_ten_misses():
+    from fraudscope.operators.models import rounds_with_patience
+    losses = [1.0, 0.9, 0.8] + [0.85] * 10 + [0.1]
+    assert rounds_with_patience(losses, 10) == 3
+    assert rounds_with_patience([1.0, 0.9, 0.8, 0.7], 10) == 4
+    assert rounds_with_patience([0.5] * 20, 10) == 1
