@@ -165,11 +165,14 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     return docs.withColumn(text, replace_private(F.col(text), key))
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "corpus-key") -> DataFrame:
-    """All documents with personal data replaced by pseudonyms, and whether that changed them.
+def secret_key(spark: SparkSession) -> str:
+    """The key that the setting ``spark.fraudscope.pseudonymKey`` holds. Without it pseudonyms are
+    made under a public key: stable across runs, but open to anyone who tries values."""
+    return spark.conf.get("spark.fraudscope.pseudonymKey", "public")
 
-    ``key`` keeps pseudonyms secret and stable; pass one from a secret store in production.
-    """
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms, and whether that changed them."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return pseudonymise(docs.withColumn("_before", F.col("text")), key).withColumn(
+    return pseudonymise(docs.withColumn("_before", F.col("text")), secret_key(spark)).withColumn(
         "changed", ~F.col("text").eqNullSafe(F.col("_before"))).drop("_before")

@@ -49,7 +49,8 @@ def repeated_window_words(words: Column) -> Column:
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with a struct column ``_m``: the counts in ``MEASURES``, the ratios in
-    ``ADAPTIVE`` and ``base_failed``."""
+    ``ADAPTIVE`` and ``base_failed``. A row number, ``_row``, keeps Spark from moving later
+    filters below the measures, where it would compute them once for each mention."""
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     counted = docs.withColumn("_words", spaced_words(F.col(text))).withColumn("_lines", lines).withColumn(
@@ -69,7 +70,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         per("exclamations", "n_words").alias("exclamations_per_word"),
         per("n_dup_lines", "lines").alias("dup_line_share"),
         per("n_repeat_words", "n_words").alias("repeat_share"),
-        ((m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])).alias("base_failed")))
+        ((m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])).alias("base_failed"))).withColumn(
+            "_row", F.monotonically_increasing_id())
 
 
 def thresholds(measured: DataFrame, width: float = 6.0, min_group: int = 200) -> DataFrame:
@@ -102,7 +104,7 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
     """``measured`` plus boolean ``_kept``, given the ``thresholds`` of its groups."""
     limits = broadcast_if_small(limits.select(
         F.struct("lang", "source").alias("_group"), F.struct(*ADAPTIVE).alias("_limits")))
-    within = F.lit(True)
+    within = F.col("_row") >= 0
     for name in ADAPTIVE:
         within &= F.coalesce(F.col(f"_m.{name}") <= F.col(f"_limits.{name}"), F.lit(True))
     return (measured.join(limits, F.struct("lang", "source").eqNullSafe(F.col("_group")), "left")
