@@ -147,24 +147,21 @@ def solve(judged: DataFrame, weights: dict[str, float]) -> list[np.ndarray]:
     return steps
 
 
-def mixed(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS) -> DataFrame:
-    """``docs`` plus ``_mix`` and ``_rate``."""
-    model = learn(docs, labels)
-    if not len(model.place):
-        return posteriors(docs, model).withColumn("_rate", F.lit(1.0))
-    steps = solve(write_once(posteriors(docs.select("text"), model).select("_mix")), weights)
-    return posteriors(docs, model).withColumn("_rate", rate_after(steps))
-
-
 def mix_sources(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS) -> DataFrame:
     """The documents to read, with ``rate``, how often; those of rate 0 go."""
-    return mixed(docs, labels, weights).filter("_rate > 0").withColumn("rate", F.col("_rate")).select(
-        *[c for c in docs.columns if c != "rate"], "rate")
+    model = learn(docs, labels)
+    if not model.place:
+        return docs.withColumn("rate", F.lit(1.0))
+    steps = solve(write_once(posteriors(docs.select("text"), model).select("_mix")), weights)
+    rated = posteriors(docs, model).withColumn("rate", rate_after(steps)).drop("_mix")
+    return rated.filter("rate > 0")
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's words, domain posteriors, and the rate at which to read it."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    rated = mixed(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    model = learn(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    judged = write_once(posteriors(docs, model).select("doc_id", "_mix"))
+    rated = judged.withColumn("_rate", rate_after(solve(judged, WEIGHTS) if model.place else []))
     return rated.select("doc_id", F.col("_mix")[0].cast("long").alias("n_words"),
                         *[F.col("_mix")[i + 1].alias(f"p_{d}") for i, d in enumerate(DOMAINS)], F.col("_rate").alias("rate"))

@@ -9,8 +9,8 @@ of O(elements + K log K) instead of O(elements x K).
 Documents that agree in a band of ``ROWS`` coordinates are candidates (16 bands find 99.98% of
 pairs at similarity 0.8), and every link is checked on the shingles themselves. Exact copies are
 collapsed first. A band bucket is not expanded into all its pairs: members are compared with a
-few leaders, which joins the groups of true copies, and only members still in different groups
-are compared with each other.
+few leaders, in turns that only look between groups not yet joined, and only members that are
+still in different groups at the end are compared with each other.
 
 Null text counts as empty; a text of one to four words is one shingle; texts without words are
 only grouped with equal texts. An empty table gives an empty result.
@@ -27,13 +27,14 @@ from pyspark.sql import functions as F
 
 from fraudscope.llm.arrays import GOLDEN, chunks, mix, shingles, unit
 from fraudscope.llm.components import components
-from fraudscope.llm.text import spaced_words, text_key, write_once
+from fraudscope.llm.text import broadcast_if_small, spaced_words, text_key, write_once
 
 SHINGLE = 5
 SIMILARITY = 0.8
 #: Signature coordinates, and coordinates that form one band.
 K, ROWS = 64, 4
-LEADERS = 3
+#: Leaders of a bucket that its members are compared with in one turn, and such turns.
+LEADERS, TURNS = 4, 1
 FIRST_RANK = 2.0 ** -10
 
 
@@ -113,43 +114,47 @@ def band_keys(texts: DataFrame, weigh_counts: bool = False) -> DataFrame:
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of nodes whose shingle sets are similar enough."""
     pairs = write_once(pairs)
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    asked = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     words = F.col("words")
     runs = F.transform(F.slice(words, 1, F.greatest(F.size(words) - SHINGLE + 1, F.lit(1))),
                        lambda w, i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE)]))
-    sets = texts.join(asked, "node", "left_semi").select("node", F.array_distinct(runs).alias("set"))
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("set").alias(f"set_{name}"))
+    sets = texts.join(asked, "node", "left_semi").dropDuplicates(["node"]).select("node", F.array_distinct(runs).alias("set"))
+    sets = broadcast_if_small(sets)
+    side = lambda name: sets.withColumnsRenamed({"node": name, "set": f"set_{name}"})
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return pairs.join(side("b"), "b").join(side("a"), "a").filter(
         shared >= SIMILARITY * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
 def linked_texts(texts: DataFrame) -> DataFrame:
-    """(node, component) of the distinct texts (node, words) that have a near copy."""
-    bands = write_once(band_keys(texts))
-    turn = lambda k: F.min(F.struct(F.xxhash64("node", F.lit(k)), "node"))["node"].alias(f"l{k}")
-    leaders = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n"), *[turn(k) for k in range(LEADERS)])
-    shared = write_once(bands.join(leaders.filter("n > 1"), "band"))
-    ordered = lambda df, a, b: df.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).filter(
-        "a <> b").distinct()
-    tried = shared.select("node", F.explode(F.array(*[f"l{k}" for k in range(LEADERS)])).alias("leader"))
-    links = write_once(similar_pairs(ordered(tried, "node", "leader"), texts))
-    groups = components(links)
-    placed = shared.select("band", "node").join(groups, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("group"))
-    split = placed.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).filter("x <> y")
-    apart = write_once(placed.join(split.select("band"), "band", "left_semi"))
-    other = apart.select("band", F.col("node").alias("node2"), F.col("group").alias("group2"))
-    rest = apart.join(other, "band").filter("group < group2")
-    more = similar_pairs(ordered(rest, "node", "node2").join(ordered(tried, "node", "leader"), ["a", "b"], "left_anti"), texts)
-    return components(links.unionAll(more))
+    """(node, component) of the texts (node, words) that have a near copy. Copies may repeat."""
+    bands = write_once(band_keys(texts).distinct())
+    shared = write_once(bands.join(bands.groupBy("band").count().filter("count > 1"), "band").select("band", "node"))
+    links = groups = None
+    for turn in range(TURNS + 1):
+        placed = shared.withColumn("group", F.col("node")) if groups is None else shared.join(
+            groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("group"))
+        by_turn = [F.min(F.struct(F.xxhash64("node", F.lit(LEADERS * turn + k)), "node", "group")) for k in range(LEADERS)]
+        split = placed.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.array(*by_turn).alias("by"))
+        if turn < TURNS:
+            others = split.filter("x <> y").select("band", F.explode("by").alias("by")).select(
+                "band", F.col("by.node").alias("other"), F.col("by.group").alias("group2"))
+        else:  # whoever is still apart in a bucket is compared with all its other groups
+            placed = write_once(placed.join(split.filter("x <> y").select("band"), "band", "left_semi"))
+            others = placed.select("band", F.col("node").alias("other"), F.col("group").alias("group2"))
+        apart = placed.join(others, "band").filter("group <> group2").select(
+            F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        found = write_once(similar_pairs(apart, texts))
+        links = found if links is None else links.unionAll(found)
+        groups = components(links)
+    return groups
 
 
 def classes(docs: DataFrame) -> DataFrame:
     """``docs`` (with text) plus ``_node``, a key of the text, and ``_class``, equal for near copies."""
     keyed = docs.withColumn("_node", text_key("text"))
     texts = keyed.select(F.col("_node").alias("node"), F.transform(
-        spaced_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words")).dropDuplicates(["node"])
+        spaced_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
     linked = write_once(linked_texts(texts)).withColumnRenamed("node", "_node")
     return keyed.join(linked, "_node", "left").withColumn(
         "_class", F.coalesce("component", "_node")).drop("component")
