@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudscope.llm.arrays import GOLDEN, chunks, mix, shingles
-from fraudscope.llm.text import spaced_words, text_key
+from fraudscope.llm.text import broadcast_if_small, spaced_words, text_key
 
 #: Texts of a key above which its occurrences are dealt over several groups.
 GROUP = 500
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
-    """(node, words: a hash of each word) for every distinct text of ``docs``."""
-    words = F.transform(spaced_words(F.col("text")), lambda w: F.xxhash64(w))
-    return docs.select(text_key("text").alias("node"), words.alias("words")).dropDuplicates(["node"])
+    """(node, words: a hash of each word) for every distinct text of ``docs``. Only texts that
+    occur more than once are shuffled."""
+    keyed = docs.select(text_key("text").alias("node"), "text")
+    copied = broadcast_if_small(keyed.groupBy("node").count().filter("count > 1").select("node"))
+    texts = keyed.join(copied, "node", "left_anti").unionAll(
+        keyed.join(copied, "node", "left_semi").dropDuplicates(["node"]))
+    return texts.select("node", F.transform(spaced_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
