@@ -1,9 +1,8 @@
 """Equi-joins: rates onto rows, feature-set merges, training sets, enrichment and labels.
 
-Joins to code tables whose size is bounded by their key space (merchant category codes) are
-broadcast explicitly. Every other join is left to the planner: adaptive execution measures the
-smaller side at runtime, broadcasts it when it is below the threshold and otherwise splits
-skewed partitions of a sort-merge join.
+Joins are left to the planner: adaptive execution measures the smaller side at runtime,
+broadcasts it when it is below the threshold and otherwise splits skewed partitions of a
+sort-merge join.
 """
 
 from __future__ import annotations
@@ -15,11 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def attach_fraud_rate(df: DataFrame, rates: DataFrame, on: str = "mcc",
-                      bounded: bool = True) -> DataFrame:
-    """Put the per-key rate on each row (left join). ``bounded`` marks a rate table whose size
-    is capped by its key space (4-digit MCCs: at most 10,000 rows), so it is broadcast."""
-    rates = F.broadcast(rates) if bounded else rates
+def attach_fraud_rate(df: DataFrame, rates: DataFrame, on: str = "mcc") -> DataFrame:
+    """Put the per-key rate on each row (left join)."""
     return df.join(rates, on, "left")
 
 
@@ -51,16 +47,13 @@ def training_set(spine: DataFrame, lookups: Iterable[tuple[DataFrame, Sequence[s
 
 
 def enrich(df: DataFrame, dim: DataFrame, on: str, columns: Mapping[str, str],
-           defaults: Mapping[str, object] | None = None, broadcast: bool = False) -> DataFrame:
+           defaults: Mapping[str, object] | None = None) -> DataFrame:
     """Add ``dim`` attributes (``{source: output}``) with a left join on ``on``.
 
     ``defaults`` fill unmatched rows (e.g. ``'Unknown'`` for an unlisted code). ``dim`` must be
-    unique on ``on`` so that no row is repeated; ``broadcast`` is for code tables of bounded
-    size only.
+    unique on ``on`` so that no row is repeated.
     """
     picked = dim.select(F.col(on).alias("_k"), *[F.col(s).alias(o) for s, o in columns.items()])
-    if broadcast:
-        picked = F.broadcast(picked)
     out = df.join(picked, df[on] == picked["_k"], "left").drop("_k")
     for name, value in (defaults or {}).items():
         out = out.withColumn(name, F.coalesce(F.col(name), F.lit(value)))

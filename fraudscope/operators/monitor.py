@@ -211,8 +211,8 @@ def score_distribution_by(df: DataFrame, segment: str = "channel", ts: str = "sc
     """
     s = nan_to_null(score)
     b = fixed_bin(s, width, bins, clamp_top=True)
-    day = F.to_date(F.col(ts))
-    when = day if period == "day" else F.to_date(F.date_trunc("week", F.col(ts)))
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / 86_400_000_000).cast("int"))
+    when = day if period == "day" else F.date_sub(day, F.weekday(day))
     counted = (df.filter(s.isNotNull())
                .groupBy(F.col(segment), when.alias(period), b.alias("bin"))
                .agg(F.count(F.lit(1)).alias("rows")))

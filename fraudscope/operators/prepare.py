@@ -57,8 +57,16 @@ def normalize(df: DataFrame, column_map: Mapping[str, str] | None = None,
 
 def drop_incomplete(df: DataFrame, subset: Iterable[str] | None = REQUIRED_FOR_FEATURES
                     ) -> DataFrame:
-    """Drop rows with a null in any of ``subset`` (in any column when ``subset`` is None)."""
-    return df.dropna(how="any", subset=list(subset) if subset is not None else None)
+    """Drop rows with a null (or NaN) in any of ``subset`` (in any column when it is None).
+
+    Plain null conditions reach the Parquet scan, which ``dropna`` conditions do not.
+    """
+    kinds = dict(df.dtypes)
+    for name in df.columns if subset is None else subset:
+        df = df.filter(F.col(name).isNotNull())
+        if kinds[name] in ("double", "float"):
+            df = df.filter(~F.isnan(name))
+    return df
 
 
 def lookback(df: DataFrame, as_of: str | dt.date, days: int, date_col: str = "txn_date"

@@ -16,20 +16,6 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 
-def rolling_avg_by_window(df: DataFrame, key: str = "card_number", ts: str = "ts",
-                          value: str = "amount", days: Sequence[int] = (7, 30, 60),
-                          name: str = "avg_{value}_{n}d") -> DataFrame:
-    """Trailing means with one RANGE window per key (all of a key's rows in one task).
-
-    Fine while no key is large; ``rolling_avg_by_blocks`` gives the same values and splits
-    busy keys.
-    """
-    w = Window.partitionBy(key).orderBy(F.col("_us"))
-    frames = {name.format(value=value, n=n): F.avg(value).over(w.rangeBetween(-n * MICROS_PER_DAY, 0))
-              for n in days}
-    return df.withColumn("_us", F.unix_micros(F.col(ts))).withColumns(frames).drop("_us")
-
-
 #: Exact decimal type for running sums of money (no cancellation error in differences).
 _SUM_TYPE = "decimal(38,10)"
 
@@ -93,35 +79,9 @@ def trailing_totals(df: DataFrame, spans: Mapping[str, int], key: str = "card_nu
     return per_row.select(*out)
 
 
-#: A key with more rows than this is too busy for one task: trailing windows then use
-#: block prefix sums instead of one RANGE window per key.
-HOT_KEY_ROWS = 5_000_000
-
-
-def busiest_key_rows(df: DataFrame, key: str) -> int:
-    """Rows of the busiest key (one aggregate, combined map-side)."""
-    return df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-
-
 def rolling_avg(df: DataFrame, key: str = "card_number", ts: str = "ts", value: str = "amount",
                 days: Sequence[int] = (7, 30, 60), name: str = "avg_{value}_{n}d",
-                id_col: str = "transaction_id", hot_key_rows: int | None = None) -> DataFrame:
-    """Trailing mean of ``value`` over ``[t - N days, t]`` on every row, per key.
-
-    Checks the busiest key first: while every key fits one task (``HOT_KEY_ROWS``) one RANGE
-    window per key is used (``rolling_avg_by_window``); beyond that the block prefix sums of
-    ``rolling_avg_by_blocks`` spread a hot key over many tasks. Both give the same values.
-    """
-    limit = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
-    if busiest_key_rows(df, key) <= limit:
-        return rolling_avg_by_window(df, key, ts, value, days, name)
-    return rolling_avg_by_blocks(df, key, ts, value, days, name, id_col)
-
-
-def rolling_avg_by_blocks(df: DataFrame, key: str = "card_number", ts: str = "ts",
-                          value: str = "amount", days: Sequence[int] = (7, 30, 60),
-                          name: str = "avg_{value}_{n}d", id_col: str = "transaction_id",
-                          block_micros: int = MICROS_PER_DAY) -> DataFrame:
+                id_col: str = "transaction_id", block_micros: int = MICROS_PER_DAY) -> DataFrame:
     """Trailing mean of ``value`` over ``[t - N days, t]`` on every row, per key.
 
     Both ends are included to the microsecond and rows with the same time are inside each
@@ -139,29 +99,11 @@ def rolling_avg_by_blocks(df: DataFrame, key: str = "card_number", ts: str = "ts
 
 def velocity(df: DataFrame, spans: Mapping[str, int], key: str = "card_number", ts: str = "ts",
              value: str = "amount", id_col: str = "transaction_id",
-             hot_key_rows: int | None = None) -> DataFrame:
+             block_micros: int = 3_600_000_000) -> DataFrame:
     """Per row: payments (``tx_count_{label}``) and summed amount (``amount_{label}``, null
-    without amounts) of the same key over each trailing span, the row itself included.
-
-    Like ``rolling_avg``, one RANGE window per key while the busiest key fits one task, block
-    prefix sums beyond that.
+    without amounts) of the same key over each trailing span, the row itself included. Built on
+    ``trailing_totals``, like ``rolling_avg``.
     """
-    limit = HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
-    if busiest_key_rows(df, key) <= limit:
-        w = Window.partitionBy(key).orderBy(F.col("_us"))
-        cols = {}
-        for lab, span in spans.items():
-            frame = w.rangeBetween(-span, 0)
-            cols[f"tx_count_{lab}"] = F.count(F.lit(1)).over(frame)
-            cols[f"amount_{lab}"] = F.sum(value).over(frame)
-        return df.withColumn("_us", F.unix_micros(F.col(ts))).withColumns(cols).drop("_us")
-    return velocity_by_blocks(df, spans, key, ts, value, id_col)
-
-
-def velocity_by_blocks(df: DataFrame, spans: Mapping[str, int], key: str = "card_number",
-                       ts: str = "ts", value: str = "amount", id_col: str = "transaction_id",
-                       block_micros: int = 3_600_000_000) -> DataFrame:
-    """``velocity`` through block prefix sums (see ``trailing_totals``)."""
     totals = trailing_totals(df, spans, key, ts, value, id_col, block_micros)
     cols = []
     for lab in spans:

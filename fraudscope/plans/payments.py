@@ -164,15 +164,14 @@ WHERE transaction_id = (SELECT min(transaction_id) FROM payments)"""
 def enrich_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category, cardholder and card attributes per distinct payment.
 
-    The code table is broadcast (bounded by the code space); cardholders and cards are
-    dimension tables that grow with the business, so their joins are left to the planner.
+    All three joins are left to the planner, which broadcasts a table it measures as small.
     """
     pays = unique_payments(spark, data_dir,
                            ["transaction_id", "customer_id", "card_number", "mcc", "amount"])
     codes = table(spark, data_dir, "mcc_codes").select(
         "mcc", F.trim(F.col("merchant_category")).alias("merchant_category"))
     out = J.enrich(pays, codes, "mcc", {"merchant_category": "merchant_category"},
-                   defaults={"merchant_category": "Unknown"}, broadcast=True)
+                   defaults={"merchant_category": "Unknown"})
     out = J.enrich(out, table(spark, data_dir, "cardholders"), "customer_id",
                    {"age": "age", "segment": "segment"})
     out = J.enrich(out, table(spark, data_dir, "cards"), "card_number",

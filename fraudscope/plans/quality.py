@@ -31,7 +31,7 @@ EXPECTATIONS = {
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed table and check, how many rows fail: nulls where a value is always
     expected, replayed keys, and for payments non-positive amounts and merchant category codes
-    missing from the code table (the codes are few, so that lookup is a broadcast)."""
+    missing from the code table."""
     parts = []
     for name, (required, keys) in EXPECTATIONS.items():
         df = table(spark, data_dir, name)
@@ -39,7 +39,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         if name == "payments":
             codes = table(spark, data_dir, "mcc_codes").select(
                 F.col("mcc").alias("_code"), F.lit(True).alias("_known")).distinct()
-            df = df.join(F.broadcast(codes), F.col("mcc") == F.col("_code"), "left")
+            df = df.join(codes, F.col("mcc") == F.col("_code"), "left")
             extra = [("non_positive", "amount", F.col("amount") <= 0),
                      ("unknown_code", "mcc", F.col("mcc").isNotNull() & F.col("_known").isNull())]
         parts.append(check_rows(df, name, required, keys, extra))

@@ -53,20 +53,6 @@ def build_session(master: str | None = None, app_name: str = "fraudscope",
     return spark
 
 
-def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 ** 2,
-                           minimum: int = 8, maximum: int = 50_000) -> int:
-    """Shuffle partitions so that the widest shuffle of a job over ``input_bytes`` of
-    compressed Parquet lands near ``target_bytes`` per partition (a 3x expansion from
-    decompression is assumed); AQE coalesces the partitions that turn out smaller.
-
-    Capped at ``maximum``: past a few tens of thousands the scheduler and shuffle metadata cost
-    more than larger partitions, which spill to disk. 100 TB of payments hits the cap, giving
-    about 6 GB per partition before projection; jobs project a handful of columns first, so
-    their real shuffles are far smaller.
-    """
-    return min(maximum, max(minimum, -(-3 * input_bytes // target_bytes)))
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or already set on the context)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-#: ISO-8601 with microseconds and an explicit offset ('Z' in a UTC session).
+#: ISO-8601 with microseconds and an explicit offset ('Z' for UTC).
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -55,8 +55,9 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file
 
 
 def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """One JSON object per line, keys equal to column names, timestamps as ISO-8601 text."""
-    df.write.mode(mode).option("timestampFormat", ISO_TIMESTAMP).json(path)
+    """One JSON object per line, keys equal to column names, timestamps as ISO-8601 UTC text."""
+    (df.write.mode(mode).option("timestampFormat", ISO_TIMESTAMP).option("timeZone", "UTC")
+     .json(path))
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -4,6 +4,7 @@ leading-zero code and an unscored fraud."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fraudscope.operators import aggregates as A
@@ -141,8 +142,10 @@ def test_rolling_prefix_sums_equal_single_window(eight, spark, block_hours):
         .withColumn("ts", F.to_timestamp("ts")).withColumn("txn_date", F.to_date("ts")) \
         .withColumn("card_type", F.lit("debit"))
     rows = eight.unionByName(extra)
-    a = W.rolling_avg_by_blocks(rows, "customer_id", days=(7, 30), block_micros=block_hours * 3_600_000_000)
-    b = W.rolling_avg_by_window(rows, "customer_id", days=(7, 30))
+    a = W.rolling_avg(rows, "customer_id", days=(7, 30), block_micros=block_hours * 3_600_000_000)
+    order = Window.partitionBy("customer_id").orderBy(F.unix_micros("ts"))
+    b = rows.withColumns({f"avg_amount_{n}d": F.avg("amount").over(order.rangeBetween(-n * W.MICROS_PER_DAY, 0))
+                          for n in (7, 30)})
     got, want = by_id(a, "avg_amount_7d"), by_id(b, "avg_amount_7d")
     assert got == pytest.approx(want)
     assert by_id(a, "avg_amount_30d") == pytest.approx(by_id(b, "avg_amount_30d"))
@@ -181,12 +184,12 @@ def test_score_distribution_by_week(spark):
         ("2025-01-06", 0, 1, 0.5), ("2025-01-06", 19, 1, 0.5)]
 
 
-def test_velocity_blocks_equal_windows(eight, spark):
-    spans = {"1h": 3_600_000_000, "8d": 8 * 86_400_000_000}
-    a = W.velocity(eight, spans, "customer_id", hot_key_rows=0)
-    b = W.velocity(eight, spans, "customer_id")
-    for col in ("tx_count_1h", "amount_1h", "tx_count_8d", "amount_8d"):
-        assert by_id(a, col) == pytest.approx(by_id(b, col))
+def test_velocity_equals_windows(eight, spark):
+    got = W.velocity(eight, {"8d": 8 * W.MICROS_PER_DAY}, "customer_id")
+    frame = Window.partitionBy("customer_id").orderBy(F.unix_micros("ts")).rangeBetween(-8 * W.MICROS_PER_DAY, 0)
+    want = eight.withColumns({"tx_count_8d": F.count(F.lit(1)).over(frame), "amount_8d": F.sum("amount").over(frame)})
+    for name in ("tx_count_8d", "amount_8d"):
+        assert by_id(got, name) == pytest.approx(by_id(want, name))
 
 
 def test_patience_keeps_the_best_round_before_ten_misses():
@@ -195,3 +198,34 @@ def test_patience_keeps_the_best_round_before_ten_misses():
     assert rounds_with_patience(losses, 10) == 3
     assert rounds_with_patience([1.0, 0.9, 0.8, 0.7], 10) == 4
     assert rounds_with_patience([0.5] * 20, 10) == 1
+
+
+def test_trailing_mean_of_one_very_busy_card(spark):
+    """Half a million payments of one card: time must not grow with the square of the rows."""
+    busy = spark.range(500_000).select(
+        F.col("id").cast("string").alias("transaction_id"), F.lit("c").alias("card_number"),
+        F.timestamp_seconds(F.col("id") * 20).alias("ts"), F.lit(2.0).alias("amount"))
+    assert W.rolling_avg(busy, days=(7,)).filter("avg_amount_7d = 2.0").count() == 500_000
+
+
+def test_day_of_scores_and_exported_times_are_utc(spark, tmp_path):
+    from fraudscope.operators.monitor import score_distribution_by
+    from fraudscope.sources.files import write_jsonl
+    df = spark.createDataFrame([("a", 10.0)], "channel string, score double").withColumn(
+        "scored_at", F.timestamp_seconds(F.lit(1735693200)))  # 2025-01-01 01:00 UTC
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        days = [str(r.day) for r in score_distribution_by(df).collect()]
+        write_jsonl(df, f"{tmp_path}/out")
+        text = spark.read.text(f"{tmp_path}/out").first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert days == ["2025-01-01"] and "2025-01-01T01:00:00.000000Z" in text
+
+
+def test_distinct_merchant_counts_stay_within_five_percent(spark):
+    rows = spark.range(90_000).select((F.col("id") % 3000).alias("customer_id"), F.col("id").alias("merchant_id"))
+    off = A.approx_distinct_per(rows).filter("abs(approx_merchants - 30) > 1.5").count()
+    none = spark.createDataFrame([(1, None)], "customer_id long, merchant_id long")
+    assert off == 0 and A.approx_distinct_per(none).first().approx_merchants == 0
