@@ -80,7 +80,7 @@ def seeds(texts: DataFrame, gram: int, width: int, key_words: int) -> DataFrame:
                     pa.array(ordinal.astype(np.int32)),
                     pa.array(_long_hash(words, key_words)[offsets[row] + at].view(np.int64))],
                     ["node", "at", "ordinal", "key"])
-    return texts.filter(F.size("words") >= key_words).select("node", "words").mapInArrow(
+    return texts.select("node", "words").mapInArrow(
         run, "node binary, at int, ordinal int, key long")
 
 
