@@ -8,9 +8,9 @@ of O(elements + K log K) instead of O(elements x K).
 
 Documents that agree in a band of ``ROWS`` coordinates are candidates (16 bands find 99.98% of
 pairs at similarity 0.8), and every link is checked on the shingles themselves. Exact copies are
-collapsed first. A band bucket is not expanded into all its pairs: members are compared with a
-few leaders, in turns that only look between groups not yet joined, and only members that are
-still in different groups at the end are compared with each other.
+collapsed first. A band bucket is not expanded into all its pairs: members are compared with its
+most central text and a few others. Members that are then still in different groups are compared
+only if they share enough of what sets them apart from the central text, which loses no link.
 
 Null text counts as empty; a text of one to four words is one shingle; texts without words are
 only grouped with equal texts. An empty table gives an empty result.
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudscope.llm.arrays import GOLDEN, chunks, mix, shingles, unit
@@ -33,8 +33,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Signature coordinates, and coordinates that form one band.
 K, ROWS = 64, 4
-#: Leaders of a bucket that its members are compared with in one turn, and such turns.
-LEADERS, TURNS = 4, 1
+#: Texts of a bucket, besides its center, that all its members are compared with.
+LEADERS = 3
 FIRST_RANK = 2.0 ** -10
 
 
@@ -111,43 +111,73 @@ def band_keys(texts: DataFrame, weigh_counts: bool = False) -> DataFrame:
     return texts.filter(F.size("words") > 0).select("node", "words").mapInArrow(run, "node binary, band long")
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of nodes whose shingle sets are similar enough."""
-    pairs = write_once(pairs)
-    asked = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+def shingle_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, set): the distinct shingles of the texts named in ``nodes``."""
     words = F.col("words")
     runs = F.transform(F.slice(words, 1, F.greatest(F.size(words) - SHINGLE + 1, F.lit(1))),
                        lambda w, i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE)]))
-    sets = texts.join(asked, "node", "left_semi").dropDuplicates(["node"]).select("node", F.array_distinct(runs).alias("set"))
-    sets = broadcast_if_small(sets)
+    asked = broadcast_if_small(nodes.select("node").distinct())
+    return broadcast_if_small(texts.join(asked, "node", "left_semi").dropDuplicates(["node"]).select(
+        "node", F.array_distinct(runs).alias("set")))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of nodes whose shingle sets are similar enough."""
     side = lambda name: sets.withColumnsRenamed({"node": name, "set": f"set_{name}"})
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return pairs.join(side("b"), "b").join(side("a"), "a").filter(
         shared >= SIMILARITY * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
+def unresolved_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``members`` (center, node, group) of one center that are in different
+    groups and may still be similar.
+
+    Sets x and y are similar if they differ in at most ``(|x| + |y|) / 9`` elements. With ``Dx``
+    for the elements in which x differs from the center, they differ in ``|Dx| + |Dy|`` less twice
+    what Dx and Dy share. So two similar sets either are both similar to the center, and thus in one
+    group, or Dx and Dy share at least ``need`` elements. Then the first element they share, rarest
+    first, has ``need - 1`` more behind it in both, which bounds its place. Changes that only
+    one text has come first, so texts that merely stem from the same original do not meet.
+    """
+    apart = members.groupBy("center").agg(F.min("group").alias("x"), F.max("group").alias("y")).filter("x <> y")
+    center = sets.withColumnsRenamed({"node": "center", "set": "center_set"})
+    differing = F.concat(F.array_except("set", "center_set"), F.array_except("center_set", "set"))
+    changes = write_once(members.join(apart.select("center"), "center", "left_semi").join(sets, "node").join(
+        center, "center").select("center", "node", "group", F.size("set").alias("size"),
+                                 F.size("center_set").alias("center_size"), differing.alias("changes")))
+    changes = changes.withColumn("d", F.size("changes")).withColumn("change", F.explode("changes")).drop("changes")
+    often = changes.groupBy("center", "change").agg(F.count(F.lit(1)).alias("times"))
+    ranked = changes.join(often, ["center", "change"]).withColumn("place", F.row_number().over(
+        Window.partitionBy("center", "node").orderBy("times", "change"))).filter("times > 1")
+    # Of two sets, y differs no more from the center than x; the bounds hold for every partner.
+    ranked = write_once(ranked.filter("place <= size / 4 + 1"))
+    y = ranked.filter("""place <= size / 8 + 1 and
+        (9 * d > size + center_size or place <= (d + (size - center_size) / 9) / 2 + 1)""")
+    need = F.expr("ceil((9 * (x.d + y.d) - x.size - y.size) / 18)")
+    return y.alias("y").join(ranked.alias("x"), F.expr("""x.center = y.center and x.change = y.change
+        and x.group <> y.group and (y.d < x.d or y.d = x.d and y.node < x.node)""")
+        & (F.col("y.place") <= F.col("y.d") - need + 1) & (F.col("x.place") <= F.col("x.d") - need + 1)).select(
+        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def linked_texts(texts: DataFrame) -> DataFrame:
     """(node, component) of the texts (node, words) that have a near copy. Copies may repeat."""
     bands = write_once(band_keys(texts).distinct())
-    shared = write_once(bands.join(bands.groupBy("band").count().filter("count > 1"), "band").select("band", "node"))
-    links = groups = None
-    for turn in range(TURNS + 1):
-        placed = shared.withColumn("group", F.col("node")) if groups is None else shared.join(
-            groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("group"))
-        by_turn = [F.min(F.struct(F.xxhash64("node", F.lit(LEADERS * turn + k)), "node", "group")) for k in range(LEADERS)]
-        split = placed.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.array(*by_turn).alias("by"))
-        if turn < TURNS:
-            others = split.filter("x <> y").select("band", F.explode("by").alias("by")).select(
-                "band", F.col("by.node").alias("other"), F.col("by.group").alias("group2"))
-        else:  # whoever is still apart in a bucket is compared with all its other groups
-            placed = write_once(placed.join(split.filter("x <> y").select("band"), "band", "left_semi"))
-            others = placed.select("band", F.col("node").alias("other"), F.col("group").alias("group2"))
-        apart = placed.join(others, "band").filter("group <> group2").select(
-            F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        found = write_once(similar_pairs(apart, texts))
-        links = found if links is None else links.unionAll(found)
-        groups = components(links)
-    return groups
+    shared = bands.join(bands.groupBy("band").count().filter("count > 1"), "band")
+    shared = write_once(shared.join(shared.groupBy("node").agg(F.sum("count").alias("met")), "node").select("band", "node", "met"))
+    # The center of a bucket meets the most texts in all its buckets.
+    leaders = [F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(LEADERS)]
+    led = write_once(shared.join(shared.groupBy("band").agg(
+        F.max(F.struct("met", "node"))["node"].alias("center"), F.array(*leaders).alias("leaders")), "band").select(
+        "node", "center", "leaders").distinct())
+    sets = shingle_sets(texts, led)
+    pairs = led.select("node", F.explode(F.array_append("leaders", F.col("center"))).alias("other")).filter("node <> other")
+    links = write_once(similar_pairs(pairs.select(
+        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), sets))
+    members = led.filter("node <> center").select("node", "center").distinct().join(components(links), "node", "left").select(
+        "center", "node", F.coalesce("component", "node").alias("group"))
+    return components(links.unionAll(similar_pairs(unresolved_pairs(write_once(members), sets), sets)))
 
 
 def classes(docs: DataFrame) -> DataFrame:

@@ -80,6 +80,28 @@ def test_near_duplicates(spark, folder):
     assert kept.count() == 11 and kept.filter("doc_id = 10").count() == 1
 
 
+def test_near_duplicates_in_a_crowd_match_brute_force(spark):
+    """Texts that stem from one original, about half of them too far apart to be near copies."""
+    draw, original = np.random.default_rng(3), prose(50, 150).split()
+    texts = []
+    for n in range(300):
+        text = list(original)
+        for at in draw.integers(0, 150, draw.integers(1, 8)):
+            text[at] = f"x{draw.integers(0, 40)}"
+        texts.append(" ".join(text))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(146)} for t in texts]
+    group = list(range(300))
+    for a in range(300):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    got = near_duplicates.classes(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    lowest = dict(got.groupBy("_class").agg(F.min("doc_id")).collect())
+    assert [lowest[r._class] for r in got.orderBy("doc_id").collect()] == group
+    assert 20 < len(set(group)) < 280
+
+
 def test_signatures_estimate_weighted_similarity():
     a = np.arange(1, 501, dtype=np.uint64)
     signed = near_duplicates.signatures(np.r_[a, a], np.r_[np.ones(500), np.full(500, 3.0)], np.repeat([0, 1], 500), 2, 2048)
