@@ -1,15 +1,13 @@
 """Model and score evaluation: exact ranks at scale, ROC AUC, decline-rate metrics, splits.
 
 Exact ranks are the hard part: a window without ``partitionBy`` (or one partitioned by a
-binary label) funnels every row through one task. Two tools avoid that:
+binary label) funnels every row through one task. Two tools avoid that, at every size alike:
 
 * ``kth_row`` finds the row at a given rank (the last declined payment, a class's last test
-  row) from a bounded sample, one counting aggregate and a ranked bracket of at most
-  ``SINGLE_TASK_ROWS`` rows; the cut is then a predicate, so the rows are never shuffled.
-* ``running_total`` gives running sums over a total order. Small inputs (one row per distinct
-  score, for AUC and recalibration) use one window; large ones are range-partitioned on the full
-  sort key (the tie-breaking id included, so heavy ties still split), pinned by a reliable
-  checkpoint, and offset by the preceding partitions' totals.
+  row) by narrowing the rows between two sampled ones; the cut is then a predicate, so the rows
+  are never shuffled.
+* ``score_ranges`` cuts the scores into ranges of about equal size, so that ranks within a range
+  are found by many tasks and only the totals of the ranges are added up in one.
 """
 
 from __future__ import annotations
@@ -19,91 +17,21 @@ from collections.abc import Sequence
 from decimal import Decimal
 from functools import cmp_to_key
 
-import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fraudscope.functions.columns import count_if, money_sum, nan_to_null, ratio, uniform
 from fraudscope.session import ensure_checkpoint_dir
 
 
-#: Inputs up to this many rows are ranked by one window in a single task (after counting
-#: them); larger inputs take the distributed path.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def running_total(df: DataFrame, order: Sequence[Column], weight: str | None = None,
-                  out: str = "_cum", partitions: int | None = None,
-                  single_task_rows: int | None = None) -> tuple[DataFrame, int]:
-    """Inclusive running sum of ``weight`` (or a 1-based row number) in the total ``order``.
-
-    ``order`` must be a total order (end it with a unique key). Returns the DataFrame with
-    ``out`` (bigint for ranks, double for weights) and the grand total.
-
-    The input is counted first: up to ``single_task_rows`` rows (default
-    ``SINGLE_TASK_ROWS``) a single ordered window does
-    the work (the size is proven, so one task is cheap); beyond it the rows are
-    range-partitioned on the full sort key (the tie-breaking id included, so heavy ties still
-    split), the layout is pinned by a reliable checkpoint, each partition's total is summed and
-    the preceding totals are added as offsets to per-partition running sums.
-    """
-    w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("double")
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(w).alias("s")).first()
-    total = stats["n"] if weight is None else (stats["s"] or 0.0)
-    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
-    if stats["n"] <= limit:
-        frame = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(out, F.sum(w).over(frame)), total
-
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = (df.withColumn("_w", w).repartitionByRange(n_parts, *order)
-            .sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id()))
-    # The range bounds come from a sample, so a recomputation could cut the rows differently;
-    # a reliable checkpoint pins the layout for the offsets and survives lost executors.
-    laid = laid.checkpoint(eager=True)
-    totals = {r["_pid"]: r["s"] for r in laid.groupBy("_pid").agg(F.sum("_w").alias("s")).collect()}
-    offsets, acc = {}, 0
-    for pid in sorted(totals):
-        offsets[pid] = acc
-        acc += totals[pid] or 0
-    kind = T.LongType() if weight is None else T.DoubleType()
-    schema = T.StructType(laid.schema.fields + [T.StructField(out, kind, True)])
-
-    def add_offsets(batches):
-        carry = {}
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(**{out: pd.Series(dtype="float64")})
-                continue
-            pid = int(pdf["_pid"].iloc[0])
-            start = carry.get(pid, offsets.get(pid, 0))
-            cum = pdf["_w"].fillna(0).cumsum() + start
-            carry[pid] = cum.iloc[-1]
-            yield pdf.assign(**{out: cum.astype("int64" if weight is None else "float64")})
-
-    ranked = laid.mapInPandas(add_offsets, schema).drop("_w", "_pid")
-    return ranked, total
-
-
 #: One sort key: (column, ascending, nulls_last).
 OrderKey = tuple[str, bool, bool]
 
 #: Rows drawn (on average) to bracket a target rank.
-SAMPLE_ROWS = 100_000
-
-
-def sort_columns(spec: Sequence[OrderKey]) -> list[Column]:
-    out = []
-    for name, asc, nulls_last in spec:
-        c = F.col(name)
-        if asc:
-            out.append(c.asc_nulls_last() if nulls_last else c.asc_nulls_first())
-        else:
-            out.append(c.desc_nulls_last() if nulls_last else c.desc_nulls_first())
-    return out
+SAMPLE_ROWS = 20_000
+#: Ranges of scores that are ranked on their own.
+RANGES = 200
 
 
 def _key_before(name: str, asc: bool, nulls_last: bool, v) -> tuple[Column, Column]:
@@ -149,64 +77,73 @@ def _python_key(spec: Sequence[OrderKey]):
     return cmp_to_key(compare)
 
 
-def _ranked_small(rows: DataFrame, spec: Sequence[OrderKey]) -> DataFrame:
-    """Row numbers by one window in one task: only for inputs proven to be small."""
-    return rows.withColumn("_rank", F.row_number().over(Window.orderBy(*sort_columns(spec))))
-
-
 def kth_row(df: DataFrame, spec: Sequence[OrderKey], k: int, n: int | None = None,
             seed: int = 17):
     """The ``k``-th row (1-based) of ``df`` in the total order ``spec``, without ranking all rows.
 
-    Up to ``SINGLE_TASK_ROWS`` rows are ranked directly. Beyond that a seeded sample of about
-    ``SAMPLE_ROWS`` rows brackets the target rank with a wide margin, one aggregate counts the
-    rows before and inside the bracket, and only the bracket is ranked; a bracket that misses
-    is widened. The data is never shuffled or checkpointed as a whole.
+    Each turn draws about ``SAMPLE_ROWS`` rows, picks two that should enclose the target, and
+    counts the rows before, at and between them in one aggregate. The next turn looks only at
+    the part that holds the target, usually a twentieth of the rows, until a sample is all of it.
+    The data is never shuffled or saved.
     """
-    names = [name for name, _, _ in spec]
-    rows = df.select(*names)
+    rows = df.select(*[name for name, _, _ in spec])
     if n is None:
         n = rows.count()
     if not 1 <= k <= n:
         raise ValueError(f"rank {k} outside 1..{n}")
-    if n <= SINGLE_TASK_ROWS:
-        return _ranked_small(rows, spec).filter(F.col("_rank") == k).first()
-    fraction = min(1.0, SAMPLE_ROWS / n)
-    sample = sorted(rows.sample(False, fraction, seed).collect(), key=_python_key(spec))
-    size, p = len(sample), k / n
-    for widen in (6, 24, 96):
-        margin = widen * math.sqrt(max(size * p * (1 - p), 1.0)) + 10
-        lo_i, hi_i = math.floor(p * size - margin), math.ceil(p * size + margin)
-        lower = sample[lo_i] if 0 <= lo_i < size else None
-        upper = sample[hi_i] if 0 <= hi_i < size else None
-        before = before_row(spec, lower) if lower is not None else F.lit(False)
-        inside = ~before & (at_or_before_row(spec, upper) if upper is not None else F.lit(True))
-        counts = rows.agg(count_if(before).alias("b"), count_if(inside).alias("w")).first()
-        if counts["b"] < k <= counts["b"] + counts["w"] and counts["w"] <= SINGLE_TASK_ROWS:
-            ranked = _ranked_small(rows.filter(inside), spec)
-            return ranked.filter(F.col("_rank") == k - counts["b"]).first()
-    ranked, _ = running_total(rows, sort_columns(spec), out="_rank", single_task_rows=0)
-    return ranked.filter(F.col("_rank") == k).first()
+    while True:
+        drawn = rows if n <= SAMPLE_ROWS else rows.sample(False, SAMPLE_ROWS / n, seed)
+        sample = sorted(drawn.collect(), key=_python_key(spec))
+        if n <= SAMPLE_ROWS:
+            return sample[k - 1]
+        seed += 1
+        if not sample:
+            continue
+        size, p = len(sample), k / n
+        margin = 6 * math.sqrt(max(size * p * (1 - p), 1.0)) + 2
+        low = sample[min(max(math.floor(p * size - margin), 0), size - 1)]
+        high = sample[min(max(math.ceil(p * size + margin), 0), size - 1)]
+        parts = [(before_row(spec, low), None), (equal_row(spec, low), low),
+                 (~at_or_before_row(spec, low) & before_row(spec, high), None),
+                 (equal_row(spec, high) & ~equal_row(spec, low), high), (~at_or_before_row(spec, high), None)]
+        counts = rows.agg(*[count_if(part).alias(f"n{i}") for i, (part, _) in enumerate(parts)]).first()
+        for (part, row), n in zip(parts, counts):
+            if k <= n:
+                break
+            k -= n
+        if row is not None:
+            return row
+        rows = rows.filter(part)
+
+
+def score_ranges(scores: DataFrame, score: str, out: str = "_range") -> DataFrame:
+    """``scores`` plus the number of the range its ``score`` (not null) lies in, ascending."""
+    at = [i / RANGES for i in range(1, RANGES)]
+    value = F.col(score).cast("double")
+    cuts = scores.agg(F.percentile_approx(value, at)).first()[0] or []
+    cuts = {c for c in cuts if math.isfinite(c)} or {0.0}
+    splits = [-math.inf, *sorted(cuts), math.inf]
+    return Bucketizer(splits=splits, inputCol="_value", outputCol=out).transform(
+        scores.withColumn("_value", value)).drop("_value")
 
 
 def roc_auc(df: DataFrame, label: str = "is_fraud", score: str = "score") -> DataFrame:
     """Exact area under the ROC curve (rank-sum; a tie counts one half), no binning.
 
     Rows with a null (or NaN) score or label are dropped. One row: ``auc`` (null when a class
-    is empty), ``positives`` and ``negatives``. Works on one row per distinct score, so the
-    ranked table is as small as the score's distinct values.
+    is empty), ``positives`` and ``negatives``. Each positive row beats the negatives of lower
+    ranges, which are totals, and those below it in its own range.
     """
-    s = nan_to_null(score)
-    used = df.select(s.alias("_s"), F.col(label).alias("_y")).filter(
+    used = df.select(nan_to_null(score).alias("_s"), F.col(label).alias("_y")).filter(
         F.col("_s").isNotNull() & F.col("_y").isNotNull())
-    per_score = used.groupBy("_s").agg(count_if(F.col("_y") == 1).alias("_pos"),
-                                       count_if(F.col("_y") != 1).alias("_neg"))
-    cum, _ = running_total(per_score, [F.col("_s").asc()], weight="_neg", out="_neg_le")
-    agg = cum.agg(
-        F.sum(F.col("_pos") * (F.col("_neg_le") - F.col("_neg") + 0.5 * F.col("_neg")))
-        .alias("_u"),
-        F.sum("_pos").cast("bigint").alias("positives"),
-        F.sum("_neg").cast("bigint").alias("negatives"))
+    per_score = score_ranges(used, "_s").groupBy("_range", "_s").agg(
+        count_if(F.col("_y") == 1).alias("_pos"), count_if(F.col("_y") != 1).alias("_neg"))
+    below = F.sum("_neg").over(Window.partitionBy("_range").orderBy("_s")) - F.col("_neg") / 2
+    per_range = per_score.withColumn("_won", F.col("_pos") * below).groupBy("_range").agg(
+        *[F.sum(c).alias(c) for c in ("_won", "_pos", "_neg")])
+    lower = F.sum("_neg").over(Window.orderBy("_range")) - F.col("_neg")  # over at most RANGES rows
+    agg = per_range.withColumn("_won", F.col("_won") + F.col("_pos").cast("double") * lower).agg(
+        F.sum("_won").alias("_u"), F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"))
     return agg.select(
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                F.col("_u") / (F.col("positives").cast("double") * F.col("negatives")))
@@ -247,9 +184,6 @@ def evaluate_at_decline(df: DataFrame, decline_rate: float = 0.05, score: str =
     k = math.floor(Decimal(str(decline_rate)) * n)
     if k == 0:
         declined = F.lit(False)
-    elif n <= SINGLE_TASK_ROWS:  # proven small: rank in the same plan as the report
-        rows = _ranked_small(rows, spec)
-        declined = F.col("_rank") <= F.lit(k)
     else:
         declined = at_or_before_row(spec, kth_row(rows, spec, k, n))
     fraud = F.col("_y") == 1
@@ -266,7 +200,10 @@ def evaluate_at_decline(df: DataFrame, decline_rate: float = 0.05, score: str =
 def compare_models(df: DataFrame, scores: dict[str, str], decline_rate: float = 0.05,
                    label: str = "is_fraud", amount: str = "amount",
                    key: str = "transaction_id") -> DataFrame:
-    """AUC and fraud caught at a decline rate for several score columns on the same rows."""
+    """AUC and fraud caught at a decline rate for several score columns on the same rows, which
+    are read once and saved with the columns needed."""
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.select(*{key: 0, label: 0, amount: 0, **dict.fromkeys(scores.values())}).checkpoint()
     parts = []
     for model, col in scores.items():
         auc = roc_auc(df, label, col).select("auc")
@@ -285,18 +222,14 @@ def recalibrate_threshold(df: DataFrame, genuine_decline_rate: float = 0.05,
     it, with that count and its share. Null outputs when there are no genuine scored rows."""
     s = nan_to_null(score)
     genuine = df.filter((F.col(label) == 0) & s.isNotNull()).select(s.alias("_s"))
-    per_score = genuine.groupBy("_s").agg(F.count(F.lit(1)).alias("_n"))
-    cum, g = running_total(per_score, [F.col("_s").desc()], weight="_n", out="_cum")
-    above = F.col("_cum") - F.col("_n")
-    fits = cum.filter(above <= F.lit(genuine_decline_rate * g))
-    best = fits.agg(F.min(F.struct(F.col("_s"), above.alias("_above"))).alias("_b"))
-    g_lit = F.lit(g).cast("bigint")
-    return best.select(
-        F.col("_b._s").alias("cutoff"),
-        F.when(g_lit > 0, g_lit).alias("genuine_rows"),
-        F.col("_b._above").cast("bigint").alias("genuine_flagged"),
-        F.try_divide(F.col("_b._above").cast("double"), g_lit.cast("double"))
-        .alias("genuine_decline_rate"))
+    g = genuine.count()
+    # The first row that may not be flagged, from the highest score down, sets the cutoff.
+    k = min(math.floor(genuine_decline_rate * g) + 1, g)
+    cutoff = F.lit(kth_row(genuine, [("_s", False, True)], k, g)["_s"] if g else None).cast("double")
+    rows, above = F.lit(g or None).cast("bigint"), F.when(F.lit(g > 0), count_if(F.col("_s") > cutoff))
+    return genuine.agg(above.alias("genuine_flagged")).select(
+        cutoff.alias("cutoff"), rows.alias("genuine_rows"), "genuine_flagged",
+        F.try_divide(F.col("genuine_flagged").cast("double"), rows.cast("double")).alias("genuine_decline_rate"))
 
 
 def stratified_split(df: DataFrame, label: str = "is_fraud", key: str = "transaction_id",

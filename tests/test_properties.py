@@ -107,11 +107,10 @@ def test_histogram_counts_every_value_once(spark, rows, bins):
 
 @SETTINGS
 @given(rows=TABLES, rate=st.sampled_from([0.1, 0.5]))
-def test_decline_on_the_sampled_bracket_path(spark, monkeypatch, rows, rate):
-    """The bracket path gives the same cut as ranking everything."""
+def test_decline_with_small_samples(spark, monkeypatch, rows, rate):
+    """Narrowing over several turns gives the same cut as sorting everything."""
     from fraudscope.operators import evaluate
     direct = E.evaluate_at_decline(frame(spark, rows), rate).first()
-    monkeypatch.setattr(evaluate, "SINGLE_TASK_ROWS", 3)
     monkeypatch.setattr(evaluate, "SAMPLE_ROWS", 5)
     bracketed = E.evaluate_at_decline(frame(spark, rows), rate).first()
     assert direct == bracketed
