@@ -92,9 +92,10 @@ def merge_labels(target: DataFrame, updates: DataFrame, key: str = "transaction_
     """``MERGE ... WHEN MATCHED THEN UPDATE``: matched rows take the update's values, nulls
     included; unmatched target rows are kept; updates without a target row are ignored.
 
-    Exact repeated updates count once; one key with two different updates is an error.
+    Exact repeated updates count once; one key with two different updates is an error, also if
+    they only differ in columns that are not merged.
     """
-    source = updates.select(key, *cols).dropDuplicates()
+    source = updates.dropDuplicates()
     if validate:
         check_unique(source, key)
     renamed = source.select(key, *[F.col(c).alias(f"_new_{c}") for c in cols]).withColumn(

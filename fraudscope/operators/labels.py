@@ -102,11 +102,13 @@ def apply_label_rounds(base: DataFrame, path: str,
     return saved
 
 
-def label_maturity(versions: DataFrame, label: str = "is_fraud") -> DataFrame:
-    """Per version: rows, rows labelled true and ``100 * true / rows`` to two decimals
-    (half away from zero; 0 when empty). The denominator is all rows, not eventual fraud."""
+def label_maturity(versions: DataFrame, history: DataFrame, label: str = "is_fraud") -> DataFrame:
+    """Per version of ``history``: rows, rows labelled true and ``100 * true / rows`` to two
+    decimals (half away from zero), all 0 for a version without rows. The denominator is all
+    rows, not eventual fraud."""
     agg = versions.groupBy("version").agg(F.count(F.lit(1)).alias("row_count"),
                                           count_if(F.col(label)).alias("fraud_count"))
+    agg = history.select("version").join(agg, "version", "left").fillna(0, ["row_count", "fraud_count"])
     return agg.withColumn("pct_fraud_known",
                           round_half_up(100 * ratio(F.col("fraud_count"), F.col("row_count")), 2))
 

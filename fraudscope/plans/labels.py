@@ -1,5 +1,6 @@
 """Label-maturity jobs: day-0 labels saved as version 0 and the 30, 60 and 90-day review
-rounds merged in as versions 1 to 3, then read back by version."""
+rounds merged in as versions 1 to 3, then read back by version. Reports take the ``path`` of saved
+versions; without one they build them first."""
 
 from __future__ import annotations
 
@@ -24,7 +25,7 @@ def day0_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_updates(spark: SparkSession, data_dir: str, day: int) -> DataFrame:
     """The decisions of one review round, exact repeats counted once."""
     return (table(spark, data_dir, "label_updates").filter(F.col("round_day") == day)
-            .select("transaction_id", "is_fraud").dropDuplicates())
+            .dropDuplicates())
 
 
 def build_versions(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
@@ -35,10 +36,10 @@ def build_versions(spark: SparkSession, data_dir: str, path: str | None = None)
     return path
 
 
-def label_maturity_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_maturity_rounds(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Per saved version: operation, rows, rows known to be fraud and their percentage."""
-    path = build_versions(spark, data_dir)
-    report = L.label_maturity(L.read_all_versions(spark, path))
+    path = path or build_versions(spark, data_dir)
+    report = L.label_maturity(L.read_all_versions(spark, path), L.snapshot_history(spark, path))
     ops = L.snapshot_history(spark, path).select("version", "operation")
     return report.join(ops, "version").select(
         "version", "operation", "row_count", "fraud_count", "pct_fraud_known").orderBy("version")
@@ -68,25 +69,26 @@ SELECT version::INTEGER AS version, CASE WHEN version = 0 THEN 'WRITE' ELSE 'MER
 FROM allv GROUP BY version ORDER BY version"""
 
 
-def label_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_snapshot_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The history of the four saved versions: version, save time, operation."""
-    path = build_versions(spark, data_dir)
+    path = path or build_versions(spark, data_dir)
     return L.snapshot_history(spark, path).select("version", "saved_at", "operation")
 
 
-def read_label_snapshot(spark: SparkSession, data_dir: str, version: int = 2) -> DataFrame:
+def read_label_snapshot(spark: SparkSession, data_dir: str, version: int = 2,
+                        path: str | None = None) -> DataFrame:
     """The labels as they were at ``version`` (2: after the 30 and 60-day reviews)."""
-    path = build_versions(spark, data_dir)
+    path = path or build_versions(spark, data_dir)
     return L.read_snapshot(spark, path, version).select("transaction_id", "is_fraud")
 
 
 READ_LABEL_SNAPSHOT_SQL = f"{VERSIONS_SQL} SELECT transaction_id, is_fraud FROM v2"
 
 
-def label_maturity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_maturity_curve(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Percentage of payments known to be fraud at each version."""
-    path = build_versions(spark, data_dir)
-    return L.label_maturity(L.read_all_versions(spark, path)).select(
+    path = path or build_versions(spark, data_dir)
+    return L.label_maturity(L.read_all_versions(spark, path), L.snapshot_history(spark, path)).select(
         "version", "pct_fraud_known").orderBy("version")
 
 
@@ -96,10 +98,10 @@ SELECT version::INTEGER AS version,
 FROM allv GROUP BY version ORDER BY version"""
 
 
-def compare_label_versions(spark: SparkSession, data_dir: str, old: int = 0, new: int = 3
-                           ) -> DataFrame:
+def compare_label_versions(spark: SparkSession, data_dir: str, old: int = 0, new: int = 3,
+                           path: str | None = None) -> DataFrame:
     """Label counts of day-0 and post-90-day labels side by side."""
-    path = build_versions(spark, data_dir)
+    path = path or build_versions(spark, data_dir)
     return L.compare_versions(L.read_snapshot(spark, path, old), L.read_snapshot(spark, path, new))
 
 
@@ -112,10 +114,10 @@ FROM a FULL JOIN b ON a.is_fraud IS NOT DISTINCT FROM b.is_fraud"""
 
 
 def cutoff_vs_snapshot(spark: SparkSession, data_dir: str, cutoff: str = "2025-03-31",
-                       version: int = 1) -> DataFrame:
+                       version: int = 1, path: str | None = None) -> DataFrame:
     """Label leakage: today's labels (version 3) cut at a date against the labels truly known
     in the earlier snapshot."""
-    path = build_versions(spark, data_dir)
+    path = path or build_versions(spark, data_dir)
     current = L.cutoff_counts(L.read_snapshot(spark, path), cutoff, "current")
     snap = L.cutoff_counts(L.read_snapshot(spark, path, version), cutoff, "snapshot")
     return current.crossJoin(snap)
@@ -160,11 +162,11 @@ SELECT t.transaction_id, CASE WHEN u.transaction_id IS NOT NULL THEN u.is_fraud
 FROM t LEFT JOIN u USING (transaction_id)"""
 
 
-def label_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_reversals(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """How each review round moved the labels: per consecutive pair of saved versions and
     (old, new) label, the payments whose label changed, including rounds that reverse an
     earlier decision or leave it undetermined."""
-    path = build_versions(spark, data_dir)
+    path = path or build_versions(spark, data_dir)
     return L.label_transitions(L.read_all_versions(spark, path))
 
 

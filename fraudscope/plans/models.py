@@ -106,8 +106,17 @@ def train_gbt(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str, D
     return PipelineModel.load(path), path, test
 
 
-def gbt_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The boosted-tree model saved by ``train_gbt_model`` in this session (trained once)."""
+def gbt_model(spark: SparkSession, data_dir: str, path: str | None = None) -> PipelineModel:
+    """The boosted-tree model saved at ``path``, also by an earlier session. Without one, the
+    model trained in this session (trained once), which is then saved at ``path`` if given."""
+    if path:
+        try:
+            return PipelineModel.load(path)
+        except Exception as exc:  # nothing saved yet
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+        gbt_model(spark, data_dir).write().save(path)
+        return PipelineModel.load(path)
     path = _MODELS.get(_session_key(spark, data_dir, "gbt"))
     if path is None:
         _, path, _ = train_gbt(spark, data_dir)

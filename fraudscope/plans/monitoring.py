@@ -262,11 +262,13 @@ SELECT transaction_id, scored_at, score, amount, channel FROM c WHERE score > 80
 
 def alert_feedback_merge(spark: SparkSession, data_dir: str, path: str | None = None
                          ) -> DataFrame:
-    """Fold the analysts' latest verdicts into the labels and save them as a new label
-    version; the tag table itself is only read."""
+    """Save the labels as scored, fold the analysts' latest verdicts into them, and save the
+    result as the next version; the tag table itself is only read."""
     path = path or f"{run_dir(spark, 'feedback')}/labels"
-    merged = AL.apply_feedback(unique_scored(spark, data_dir, ["transaction_id", "is_fraud"]),
-                               table(spark, data_dir, "analyst_tags"))
+    scored = unique_scored(spark, data_dir, ["transaction_id", "is_fraud"])
+    first = L.save_snapshot(scored.select("transaction_id", "is_fraud", F.lit(None).cast("string").alias("analyst_tag"),
+                                          F.col("is_fraud").cast("int").alias("label")), path, "WRITE")
+    merged = AL.apply_feedback(L.read_snapshot(spark, path, first), table(spark, data_dir, "analyst_tags"))
     version = L.save_snapshot(merged, path, "FEEDBACK")
     return L.read_snapshot(spark, path, version)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fraudscope.operators import aggregates as A
@@ -103,22 +103,21 @@ LOOKBACK_PAYMENTS_SQL = """SELECT transaction_id, txn_date, customer_id, amount,
 FROM payments WHERE txn_date BETWEEN DATE '2025-05-31' AND DATE '2025-06-30'"""
 
 
-def bad_payment_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows with a non-positive amount, no card type or no merchant (the row count is the
-    data-quality count)."""
-    return P.bad_records(table(spark, data_dir, "payments")).select(
+def bad_payment_records(spark: SparkSession, data_dir: str, report: Observation | None = None) -> DataFrame:
+    """Rows with a non-positive amount, no card type or no merchant.
+
+    Their number is counted in the same pass: once the result was used, ``report`` holds it as
+    ``bad_rows``, and query listeners find it under ``bad_payment_records``.
+    """
+    bad = P.bad_records(table(spark, data_dir, "payments")).select(
         "transaction_id", "amount", "card_type", "merchant_id")
+    return bad.observe(report or "bad_payment_records", F.count(F.lit(1)).alias("bad_rows"))
 
 
 BAD_PAYMENT_RECORDS_SQL = """SELECT transaction_id, amount, card_type, merchant_id FROM payments
 WHERE coalesce(amount <= 0, false) OR card_type IS NULL OR merchant_id IS NULL"""
 
 
-def bad_record_count(spark: SparkSession, data_dir: str) -> int:
-    """The data-quality figure: how many payment rows are bad."""
-    return bad_payment_records(spark, data_dir).count()
-
-
 def high_amount_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment row with ``high_amount`` = 1 when the amount exceeds 500."""
     return P.high_amount(table(spark, data_dir, "payments")).select(

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from fraudscope.operators import feature_tables as FT
@@ -17,6 +18,7 @@ from fraudscope.plans import features as PF
 from fraudscope.plans import investigation as PI
 from fraudscope.plans import labels as PL
 from fraudscope.plans import models as PM
+from fraudscope.plans import monitoring as PMON
 from fraudscope.plans import payments as PP
 from fraudscope.plans.common import unique_payments
 from fraudscope.sources.tables import read_table
@@ -209,3 +211,44 @@ def test_boosted_trees_beat_the_quality_bar_at_sf01(spark, data_root):
     p = scored.agg(F.min("fraud_probability"), F.max("fraud_probability")).first()
     assert 0.0 <= p[0] <= p[1] <= 1.0
     assert scored.filter((F.col("fraud_probability") > 0.5) != (F.col("predicted") == 1)).count() == 0
+
+
+def test_versions_without_rows_are_reported_as_zero(spark, tmp_path):
+    path = str(tmp_path / "labels")
+    rows = spark.createDataFrame([("a", True), ("b", None)], "transaction_id string, is_fraud boolean")
+    L.save_snapshot(rows.limit(0), path, "WRITE")
+    L.save_snapshot(rows, path, "MERGE")
+    report = L.label_maturity(L.read_all_versions(spark, path), L.snapshot_history(spark, path))
+    assert sorted(map(tuple, report.collect())) == [(0, 0, 0, 0.0), (1, 2, 1, 50.0)]
+
+
+def test_updates_that_differ_in_any_column_conflict(spark):
+    target = spark.createDataFrame([("a", False)], "transaction_id string, is_fraud boolean")
+    updates = spark.createDataFrame([("a", True, 1), ("a", True, 1)], "transaction_id string, is_fraud boolean, reviewer int")
+    assert J.merge_labels(target, updates).collect() == [("a", True)]
+    with pytest.raises(J.DuplicateKeyError):
+        J.merge_labels(target, updates.unionByName(updates.withColumn("reviewer", F.lit(2))))
+
+
+def test_feedback_keeps_the_labels_it_updates(spark, sf0001, tmp_path):
+    path = str(tmp_path / "labels")
+    updated = PMON.alert_feedback_merge(spark, sf0001, path)
+    before = L.read_snapshot(spark, path, 0)
+    assert before.count() == updated.count() and before.filter("not label <=> is_fraud").count() == 0
+    assert [h.operation for h in L.snapshot_history(spark, path).collect()] == ["WRITE", "FEEDBACK"]
+
+
+def test_bad_records_are_counted_in_the_same_pass(spark, sf0001):
+    report = Observation()
+    assert len(PP.bad_payment_records(spark, sf0001, report).collect()) == report.get["bad_rows"] > 0
+
+
+def test_saved_model_is_found_again(spark, sf0001, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([(float(i), i % 2) for i in range(20)], "amount double, is_fraud int")
+    spec = MD.FeatureSpec(("amount",), ())
+    MD.fit(rows, spec, MD.forest(32, num_trees=2)).write().save(str(tmp_path / "first"))
+    monkeypatch.setattr(PM, "_MODELS", {})
+    monkeypatch.setattr(PM, "train_gbt", lambda *_: (None, str(tmp_path / "first"), None))
+    PM.gbt_model(spark, sf0001, str(tmp_path / "kept"))
+    monkeypatch.setattr(PM, "train_gbt", None)  # a later session must not train again
+    assert MD.score(rows, PM.gbt_model(spark, sf0001, str(tmp_path / "kept")), keep=()).count() == 20
