@@ -32,11 +32,16 @@ def with_hour(df: DataFrame, ts: str = "ts") -> DataFrame:
     return df.withColumn("hour_utc", F.floor((F.unix_seconds(F.col(ts)) % 86400) / 3600).cast("int"))
 
 
-def scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct payments with time, amount and card, with the model's features."""
+def scoring_rows(spark: SparkSession, data_dir: str, chosen: DataFrame | None = None) -> DataFrame:
+    """Distinct payments with time, amount and card, with the model's features. With ``chosen``
+    (transaction_id, card_number) only those, from the history of their cards alone."""
     pays = unique_payments(spark, data_dir, MODEL_COLUMNS).filter(
         F.col("card_number").isNotNull() & F.col("ts").isNotNull())
+    if chosen is not None:
+        pays = pays.join(chosen.select("card_number"), "card_number", "left_semi")
     rolled = W.rolling_avg(pays, "card_number", "ts", "amount", (7, 30))
+    if chosen is not None:
+        rolled = rolled.join(chosen.select("transaction_id"), "transaction_id", "left_semi")
     return with_hour(rolled.filter(F.col("amount").isNotNull()))
 
 

@@ -12,6 +12,7 @@ from fraudscope.operators import evaluate as E
 from fraudscope.operators import monitor as M
 from fraudscope.operators import prepare as P
 from fraudscope.operators import windows as W
+from fraudscope.operators.investigate import similar_transactions
 
 ROWS = [
     ("1", "A", "m1", "5411", "2024-01-01 00:00:00", 100.0, 0, 100.0),
@@ -229,3 +230,16 @@ def test_distinct_merchant_counts_stay_within_five_percent(spark):
     off = A.approx_distinct_per(rows).filter("abs(approx_merchants - 30) > 1.5").count()
     none = spark.createDataFrame([(1, None)], "customer_id long, merchant_id long")
     assert off == 0 and A.approx_distinct_per(none).first().approx_merchants == 0
+
+
+def test_nearest_payments_with_ties_copies_and_few_rows(spark):
+    amounts = [5.0] * 30 + [5.5, 4.5, 6.0, 900.0, float("nan")]
+    rows = spark.createDataFrame([(f"t{i:02}", a, 0) for i, a in enumerate(amounts)],
+                                 "transaction_id string, amount double, is_fraud int")
+    asked = rows.filter("transaction_id in ('t00', 't32', 't33')")
+    near = lambda df, k: {q: [r.transaction_id for r in found] for q in ("t00", "t32", "t33") if (found := [
+        r for r in similar_transactions(df, asked, ["amount"], k).orderBy("rank").collect() if r.query_id == q])}
+    assert near(rows, 3) == {"t00": ["t00", "t01", "t02", "t03"], "t32": ["t32", "t30", "t00", "t01"],
+                             "t33": ["t33", "t32", "t30", "t00"]}
+    assert near(rows.filter("transaction_id > 't31'"), 5) == {
+        "t00": ["t00", "t32", "t33", "t34"], "t32": ["t32", "t33", "t34"], "t33": ["t33", "t32", "t34"]}

@@ -61,3 +61,15 @@ def test_case_view_has_one_row_per_case(spark, sf0001):
         assert r.last_payments is None or len(r.last_payments) <= 10
         assert r.similar is None or len(r.similar) <= 10
     assert view.filter(F.col("transaction_id").isNull()).count() == 0
+
+
+def test_case_view_of_given_payments(spark, sf0001):
+    payments = spark.read.parquet(f"{sf0001}/payments.parquet").dropna(
+        subset=["ts", "amount", "attempts", "txn_lat", "card_number", "customer_id"])
+    ids = [r[0] for r in payments.select("transaction_id").distinct().orderBy("transaction_id").limit(2).collect()]
+    rows = PI.investigation_case_view(spark, sf0001, ids).collect()
+    assert sorted(r.transaction_id for r in rows) == ids
+    for r in rows:
+        assert {c.feature for c in r.contributions} == set(MD.NUMERIC)
+        assert len(r.similar) == 10 and all(n.pc1 is not None for n in r.similar)
+        assert r.last_payments and all(p.category for p in r.last_payments)
