@@ -10,7 +10,7 @@ get equal pseudonyms in every document, which keeps links between records.
 * E-mail addresses keep their domain, phone numbers their country code.
 * Card numbers keep a valid check digit, IPv4 parts stay within 0-255, and dates stay valid
   dates between 1900-01-01 and 2099-08-05 (dates outside are not personal and stay).
-* Access keys, tokens and passwords count as personal data.
+* Access keys, tokens and passwords count as personal data, whatever the case of their keyword.
 
 Null text stays null, empty text empty; all other columns pass through. Values that fail
 validation are left as they are. Everything runs as column expressions within one row.
@@ -28,7 +28,7 @@ DATE_SIDE = 270
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "secret": r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
-              r"|(?<![A-Za-z0-9])(?:password|passwd|token|secret|api_key)\s?[=:]\s?\"?[A-Za-z0-9_-]{8,128}",
+              r"|(?<![A-Za-z0-9])(?i:password|passwd|token|secret|api_key)\s?[=:]\s?\"?[A-Za-z0-9_-]{8,128}",
     "date": r"(?<![\d.-])\d{4}-\d{2}-\d{2}(?![\d.-])",
     "ip": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\d)"

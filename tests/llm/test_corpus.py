@@ -122,6 +122,9 @@ def test_pseudonyms_keep_format_and_links(spark):
     got = [r.text for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, "text string"), "k").collect()]
     assert re.fullmatch(r"mail [a-z]\.[a-z]@x\.org and \d{4} \d{4} \d{4} \d{4}, [\d.]+ on \d{4}-\d\d-\d\d", got[0])
     assert got[0].split()[1] == got[1] and "4111 1111" not in got[0] and got[2:] == [rows[2][0], None]
+    secrets = [f'{word} = "hunter2hunter2"' for word in ("token", "TOKEN", "Password", "API_KEY")]  # made up
+    hidden = [r.text for r in pseudonyms.pseudonymise(spark.createDataFrame([(s,) for s in secrets], "text string"), "k").collect()]
+    assert all("hunter2" not in h and h.startswith(s[:s.index('"') + 1]) for h, s in zip(hidden, secrets))
     numbers = spark.range(1000).select(pseudonyms.permute_text(F.lit("k"), F.format_string("%03d", "id"), "t").alias("p"))
     assert numbers.distinct().count() == 1000
 
