@@ -1,9 +1,9 @@
 """Score whole documents by a recurrent language model learnt from the corpus.
 
 Token counts cover all training documents. The recurrent model (see ``recurrent_model``) learns
-in rounds: each partition trains a copy on its own documents, and the mean of the copies,
-weighted by their tokens, starts the next round, so neither texts nor models gather in one
-place. Only the most frequent ``TABLE`` words travel to the executors; the counts of all other
+in rounds that together read every training document once: each partition trains a copy on its
+own documents of the round, and the mean of the copies, weighted by their tokens, starts the next
+round, so neither texts nor models gather in one place. Only the most frequent ``TABLE`` words travel to the executors; the counts of all other
 words reach their documents by a join.
 
 Texts are lower-cased (A-Z) and split at ASCII white space; every text closes with one end token.
@@ -25,8 +25,8 @@ from fraudscope.llm.text import ascii_lower, spaced_words, write_once
 
 #: Tokens with their own output, words whose counts are sent to every executor.
 HEAD, TABLE = 1024, 150_000
-#: Training rounds, and the share of the training documents that each round reads.
-ROUNDS, SHARE = 4, 1 / 32
+#: Training rounds; each reads its own part of the training documents.
+ROUNDS = 4
 END = b"\n"
 PART_BYTES = 2_000_000
 
@@ -95,7 +95,7 @@ def fit(texts: DataFrame, words: Vocabulary) -> np.ndarray:
                 yield pd.DataFrame({"at": np.arange(len(model)), "w": model.astype(float) * seen, "n": float(seen)})
 
         shared = texts.sparkSession.sparkContext.broadcast(words)
-        mine = F.pmod(F.xxhash64("key", F.lit("learn")), F.lit(round(1 / SHARE))) == turn
+        mine = F.pmod(F.xxhash64("key", F.lit("learn")), F.lit(ROUNDS)) == turn
         mean = texts.filter(mine).select(F.col("text").cast("binary").alias("text")).mapInPandas(
             learn, "at int, w double, n double").groupBy("at").agg((F.sum("w") / F.sum("n")).alias("w")).collect()
         if mean:

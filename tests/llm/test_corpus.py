@@ -140,6 +140,14 @@ def test_scores_match_counts(spark, folder):
     assert all(r.train_tokens == n and r.held_out == held(r.doc_id) and r.score < 0 for r in got)
 
 
+def test_model_learns_from_every_document(spark):
+    words = language_score.Vocabulary([("a", 3), ("b", 2), ("\n", 1)], 6, 3, {1: (3, 1), 2: (2, 1), 10: (1, 1)})
+    first = recurrent_model.start(words.counts, language_score.HEAD)
+    for key in range(6):
+        texts = spark.createDataFrame([(key, "a b a b a")], "key long, text string")
+        assert not np.array_equal(language_score.fit(texts, words), first), key
+
+
 def test_model_probabilities_sum_to_one():
     p = recurrent_model.unpack(recurrent_model.start(np.ones(96), 64), 64)
     every = recurrent_model.log_probabilities(p, np.zeros((96, 16), np.float32), np.arange(96))
