@@ -7,14 +7,19 @@ neighbours in that order, and matches are extended right and left word by word.
 first words occur once are left out before sorting.
 
 Every passage of ``MIN_WORDS`` words or more is found; shorter ones are reported from ``FIRST``
-words on. Keys that very many texts share are ordered in parts of a bounded size. Exact copies
-count as one text and are repeated as a whole. Null and short texts have no passages; repeated
-rows are copies of each other.
+words on. All suffixes stand in one order, cut into ranges of similar size wherever a range is full;
+the suffixes at the ends of the ranges are compared afterwards, so no two neighbours are missed.
+Exact copies count as one text and are repeated as a whole. Null and short texts have no passages;
+repeated rows are copies of each other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudscope.llm.seeds import distinct_texts, merged, per_document, repeated, seeds
@@ -23,39 +28,77 @@ from fraudscope.llm.text import write_once
 MIN_WORDS = 50
 GRAM, WIDTH = 8, 16
 FIRST = MIN_WORDS - (WIDTH - 1)
+#: The order of suffixes. No two are equal in it, so any number of them can be cut into ranges.
+ORDER = ["key", "right", "left", "node", "at"]
 
 
-def _agreement(x: str, y: str):
-    """How many leading items of two arrays are equal."""
-    size = F.least(F.size(x), F.size(y))
-    first = F.array_position(F.zip_with(F.slice(x, 1, size), F.slice(y, 1, size), lambda a, b: a == b), F.lit(False))
-    return F.when(first > 0, first - 1).otherwise(size).cast("int")
+def _agreement(words: pa.ListArray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many leading words of the rows ``a`` and ``b`` are equal."""
+    offsets = words.offsets.to_numpy()
+    table = np.full((len(words), WIDTH + 1), -1, np.int32)
+    table[np.arange(WIDTH + 1) < np.diff(offsets)[:, None]] = words.values.to_numpy()[offsets[0]:offsets[-1]]
+    return np.argmin((table[a] == table[b]) & (table[a] >= 0), axis=1).astype(np.int32)
 
 
 def suffixes(texts: DataFrame) -> DataFrame:
-    """Suffixes whose first words repeat: key, part, node, at, right and left (nearest first)."""
+    """Suffixes whose first words repeat: key, node, at, right and left (nearest first)."""
     kept = repeated(seeds(texts, GRAM, WIDTH, FIRST))
-    by_text = kept.groupBy("node").agg(F.collect_list(F.struct("at", "key", "part")).alias("places"))
+    by_text = kept.groupBy("node").agg(F.collect_list(F.struct("at", "key")).alias("places"))
     small = F.transform("words", lambda w: F.pmod(w, F.lit(2 ** 31 - 1)).cast("int"))
     return texts.select("node", small.alias("words")).join(by_text, "node").select(
         "node", "words", F.explode("places").alias("p")).select(
-        "p.key", "p.part", "node", "p.at", F.slice("words", F.col("p.at") + FIRST + 1, F.lit(WIDTH)).alias("right"),
+        "p.key", "node", "p.at", F.slice("words", F.col("p.at") + FIRST + 1, F.lit(WIDTH)).alias("right"),
         F.reverse(F.slice("words", F.greatest(F.col("p.at") - WIDTH + 1, F.lit(1)), F.least("p.at", F.lit(WIDTH)))).alias("left"))
 
 
+def neighbours(ordered: DataFrame) -> DataFrame:
+    """(node, span, other, edge): the words that each suffix shares with those beside it in its
+    partition. The first and the last suffix of a partition are also returned, as ``edge``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(node, start, end, other, edge) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([node, start, end, other, edge], ["node", "start", "end", "other", "edge"])
+
+        def end_row(row: pa.RecordBatch) -> pa.RecordBatch:
+            none = pa.nulls(1, pa.int32())
+            edge = pa.StructArray.from_arrays([row[c] for c in ("key", "right", "left", "at")], ["key", "right", "left", "at"])
+            return rows(row["node"], none, none, pa.nulls(1, pa.binary()), edge)
+
+        last, seen = None, 0
+        for batch in batches:
+            if not len(batch):
+                continue
+            joined = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks().to_batches()[0]
+            if last is None:
+                yield end_row(joined.slice(0, 1))
+            last, seen = batch.slice(len(batch) - 1), seen + len(batch)
+            key, at, node = joined["key"].to_numpy(), joined["at"].to_numpy(), joined["node"]
+            x = np.flatnonzero(key[1:] == key[:-1])
+            left, right = _agreement(joined["left"], x, x + 1), _agreement(joined["right"], x, x + 1)
+            edge = pa.nulls(len(x), end_row(last)["edge"].type)
+            for a, b in ((x, x + 1), (x + 1, x)):
+                yield rows(node.take(pa.array(a)), pa.array(at[a] - left), pa.array(at[a] + np.int32(FIRST) + right),
+                           node.take(pa.array(b)), edge)
+        if seen > 1:
+            yield end_row(last)
+
+    return ordered.select(*ORDER).mapInArrow(
+        run, "node binary, start int, end int, other binary, "
+             "edge struct<key:long,right:array<int>,left:array<int>,at:int>").select(
+        "node", F.when(F.col("other").isNotNull(), F.struct("start", "end")).alias("span"), "other", "edge")
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(node, spans, others) for the texts (node, words) that share a passage with another."""
-    order = Window.partitionBy("key", "part").orderBy("right", "left", "node", "at")
-    own = ["node", "at", "right", "left"]
-    beside = (suffixes(texts)
-              .select(*own, F.array(F.lag(F.struct(*own)).over(order), F.lead(F.struct(*own)).over(order)).alias("by"))
-              .select(*own, F.explode("by").alias("by")).filter("by is not null")
-              .select(*own, F.col("by.node").alias("other"), F.col("by.right").alias("right2"),
-                      F.col("by.left").alias("left2")))
-    span = F.struct((F.col("at") - _agreement("left", "left2")).alias("start"),
-                    (F.col("at") + FIRST + _agreement("right", "right2")).alias("end"))
-    return beside.groupBy("node").agg(F.collect_set(span).alias("spans"), F.collect_set("other").alias("others")).select(
-        "node", merged(F.col("spans")).alias("spans"), "others")
+    spans, others = F.collect_set("span").alias("spans"), F.collect_set("other").alias("others")
+    inside = write_once(neighbours(suffixes(texts).repartitionByRange(*ORDER).sortWithinPartitions(*ORDER))
+                        .groupBy("node").agg(spans, others, F.collect_list("edge").alias("edges")))
+    # Two suffixes of each range, so their number depends on the partitions, not on the texts.
+    edges = inside.select("node", F.explode("edges").alias("edge")).select("node", "edge.*")
+    across = neighbours(edges.coalesce(1).sortWithinPartitions(*ORDER)).filter("other is not null").groupBy("node").agg(
+        spans.alias("more_spans"), others.alias("more_others"))
+    both = lambda name: F.concat(name, F.coalesce(f"more_{name}", F.slice(name, 1, 0)))
+    return inside.join(F.broadcast(across), "node", "left").filter(F.size(both("others")) > 0).select(
+        "node", merged(both("spans")).alias("spans"), both("others").alias("others"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

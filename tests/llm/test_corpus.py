@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from fraudscope.llm import (decontaminate, fuzzy_passages, language_score, mixing, near_duplicates, pseudonyms,
                             quality_rules, recurrent_model, repeated_passages, token_counts, url_lists)
+from fraudscope.llm.seeds import distinct_texts
+from fraudscope.llm.text import text_key
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 JOBS = [decontaminate.benchmark_contamination, near_duplicates.near_duplicate_classes,
@@ -116,6 +118,24 @@ def test_repeated_and_fuzzy_passages(spark, folder):
     assert {1, 2, 3, 4, 5, 10} <= fuzzy and not fuzzy & {6, 7, 8, 11}
 
 
+def test_passages_that_repeat_very_often_are_linked(spark):
+    """Runs that one text repeats 1,100 times and another has once, and one that 1,500 texts share."""
+    runs = [prose(200 + k, 50) for k in range(6)]
+    texts = [(k, " ".join([run] * 1100)) for k, run in enumerate(runs)]
+    texts += [(10 + k, f"{prose(300 + k, 30)} {run}") for k, run in enumerate(runs)]
+    texts += [(100 + k, f"{PASSAGE} {prose(1000 + k, 20)}") for k in range(1500)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    node = {bytes(r.node): r.doc_id for r in docs.select("doc_id", text_key("text").alias("node")).collect()}
+    got = {node[bytes(r.node)]: r for r in repeated_passages.repeated_spans(distinct_texts(docs)).collect()}
+    assert all([tuple(s) for s in got[10 + k].spans] == [(30, 80)] for k in range(6))
+    links, reached, todo = {i: [node[bytes(o)] for o in r.others] for i, r in got.items()}, {100}, [100]
+    while todo:
+        new = set(links[todo.pop()]) - reached
+        reached |= new
+        todo += new
+    assert reached == set(range(100, 1600))
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal data.
     rows = [("mail a.b@x.org and 4111 1111 1111 1111, 10.0.0.255 on 2024-02-29",), ("a.b@x.org",), ("300.1.1.1 2024-02-30 4111111111111112",), (None,)]
