@@ -114,8 +114,9 @@ def test_repeated_and_fuzzy_passages(spark, folder):
     exact = {r.doc_id: r for r in repeated_passages.repeated_passages(spark, folder).collect()}
     assert [tuple(s) for s in exact[4].spans] == [(80, 150)] and [tuple(s) for s in exact[5].spans] == [(0, 70)]
     assert exact[4].other_ids == [5] and 11 not in exact and exact[2].spans[0].end == 300
-    fuzzy = {r.doc_id for r in fuzzy_passages.fuzzy_passages(spark, folder).collect()}
-    assert {1, 2, 3, 4, 5, 10} <= fuzzy and not fuzzy & {6, 7, 8, 11}
+    fuzzy = {r.doc_id: r.spans for r in fuzzy_passages.fuzzy_passages(spark, folder).collect()}
+    assert [tuple(s) for s in fuzzy[4]] == [(80, 150)] and [tuple(s) for s in fuzzy[5]] == [(0, 70)]
+    assert {1, 2, 3, 4, 5, 10} <= set(fuzzy) and not set(fuzzy) & {6, 7, 8, 11}
 
 
 def test_passages_that_repeat_very_often_are_linked(spark):
