@@ -20,63 +20,61 @@ MICROS_PER_DAY = 86_400_000_000
 _SUM_TYPE = "decimal(38,10)"
 
 
+def running_totals(points: DataFrame, sums: Sequence[str], peaks: Sequence[str] = (),
+                   block_micros: int = MICROS_PER_DAY) -> DataFrame:
+    """``points`` with every measure replaced by its total (``sums``) or maximum (``peaks``) over all
+    points of the same key ``_k`` up to and including the point's time ``_us`` (microseconds).
+
+    No task holds a whole key: points are placed in (key, time block) buckets; per key, the running
+    totals over the blocks (one row per bucket, a short series even for the busiest key) give
+    what each bucket starts from, and a RANGE frame adds the points inside it.
+    """
+    points = points.withColumn("_b", F.floor(F.col("_us") / F.lit(block_micros)).cast("long"))
+    measures = [(c, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + b) for c in sums]
+    measures += [(c, F.max, lambda a, b: F.greatest(a, b)) for c in peaks]
+    buckets = points.groupBy("_k", "_b").agg(*[total(c).alias(c) for c, total, _ in measures])
+    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    starts = buckets.select("_k", "_b", *[total(c).over(earlier).alias(f"_start{c}") for c, total, _ in measures])
+    inside = (Window.partitionBy("_k", "_b").orderBy("_us")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    kept = [c for c in points.columns if c not in (*sums, *peaks, "_b")]
+    return points.join(starts, ["_k", "_b"]).select(*kept, *[
+        add(F.col(f"_start{c}"), total(c).over(inside)).alias(c) for c, total, add in measures])
+
+
 def trailing_totals(df: DataFrame, spans: Mapping[str, int], key: str = "card_number",
                     ts: str = "ts", value: str = "amount", id_col: str = "transaction_id",
                     block_micros: int = MICROS_PER_DAY) -> DataFrame:
-    """Per row and span: rows, non-null values and their sum over ``[t - span, t]`` of the key.
+    """``df`` plus, per span, rows, non-null values and their sum over ``[t - span, t]`` of the key.
 
     ``spans`` maps a label to a length in microseconds. Both ends are included to the
     microsecond and rows with the same time are inside each other's frames. ``df`` must be
-    unique on ``id_col`` with non-null ``key`` and ``ts``. Returns ``id_col`` plus
-    ``_rows_{label}``, ``_vals_{label}`` and ``_sum_{label}`` (an exact decimal).
-
-    Computed as differences of per-key running sums, so no task ever holds a whole key:
-
-    1. every row, plus one weightless probe per span at ``t - span - 1us``, is placed in a
-       (key, time block) bucket;
-    2. bucket totals, and per key their running totals over blocks, give each bucket's offset
-       (one row per bucket, so even the busiest key is a short series);
-    3. within a bucket a RANGE running sum (ties included) plus the offset is the key's running
-       total at that instant; a probe's value is the total strictly before its window;
-    4. one aggregate by row id subtracts probe from row.
-    """
-    us = F.unix_micros(F.col(ts))
-    amt = F.col(value).cast(_SUM_TYPE)
-    zero = F.lit(0).cast(_SUM_TYPE)
-    nothing = F.lit(0).cast("long")
-    labels = list(spans)
-    # One row for the payment itself (p = 0) and one weightless probe per span, expanded
-    # in-stream from a single scan.
-    expanded = F.array(
-        F.struct(F.lit(0).alias("_p"), us.alias("_us"), F.coalesce(amt, zero).alias("_s"),
-                 F.when(amt.isNotNull(), 1).otherwise(0).cast("long").alias("_c"),
-                 F.lit(1).cast("long").alias("_r")),
-        *[F.struct(F.lit(i + 1).alias("_p"), (us - F.lit(spans[lab] + 1)).alias("_us"),
-                   zero.alias("_s"), nothing.alias("_c"), nothing.alias("_r"))
-          for i, lab in enumerate(labels)])
-    points = (df.select(F.col(id_col).alias("_id"), F.col(key).alias("_k"), F.inline(expanded))
-              .withColumn("_b", F.floor(F.col("_us") / F.lit(block_micros)).cast("long")))
-
-    totals = ("_s", "_c", "_r")
-    buckets = points.groupBy("_k", "_b").agg(*[F.sum(t).alias(f"_b{t}") for t in totals])
-    before = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = buckets.select("_k", "_b", *[
-        F.coalesce(F.sum(f"_b{t}").over(before), zero if t == "_s" else nothing).alias(f"_o{t}")
-        for t in totals])
-    inside = (Window.partitionBy("_k", "_b").orderBy("_us")
-              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    running = points.join(offsets, ["_k", "_b"]).select(
-        "_id", "_p", *[(F.col(f"_o{t}") + F.sum(t).over(inside)).alias(f"_R{t}") for t in totals])
+    unique on ``id_col`` with non-null ``key`` and ``ts``. Adds ``_rows_{label}``, ``_vals_{label}`` and
+    ``_sum_{label}`` (an exact decimal).
 
-    picks = [F.max(F.when(F.col("_p") == p, F.col(f"_R{t}"))).alias(f"_R{t}{p}")
-             for p in range(len(labels) + 1) for t in totals]
-    per_row = running.groupBy("_id").agg(*picks)
-    out = [F.col("_id").alias(id_col)]
-    for i, lab in enumerate(labels, start=1):
-        out += [(F.col(f"_R_r0") - F.col(f"_R_r{i}")).alias(f"_rows_{lab}"),
-                (F.col(f"_R_c0") - F.col(f"_R_c{i}")).alias(f"_vals_{lab}"),
-                (F.col(f"_R_s0") - F.col(f"_R_s{i}")).alias(f"_sum_{lab}")]
-    return per_row.select(*out)
+    Every row becomes a point that carries it, and a weightless point per span just before its
+    window; the difference of their running totals is the window's. The rows are neither joined
+    back nor sorted by key.
+    """
+    us, amount = F.unix_micros(F.col(ts)), F.col(value).cast(_SUM_TYPE)
+    row = F.struct(*[F.col(c) for c in df.columns])
+    nothing = {"_s": F.lit(0).cast(_SUM_TYPE), "_c": F.lit(0).cast("long"), "_r": F.lit(0).cast("long")}
+    weight = {"_s": F.coalesce(amount, nothing["_s"]), "_c": F.when(amount.isNotNull(), 1).otherwise(0).cast("long"),
+              "_r": F.lit(1).cast("long")}
+
+    def point(p: int, at, carried, measures: dict):
+        return F.struct(F.lit(p).alias("_p"), at.alias("_us"), carried.alias("_row"),
+                        *[c.alias(name) for name, c in measures.items()])
+
+    points = df.select(F.col(id_col).alias("_id"), F.col(key).alias("_k"), F.inline(F.array(
+        point(0, us, row, weight),
+        *[point(i, us - F.lit(span + 1), F.when(F.lit(False), row), nothing) for i, span in enumerate(spans.values(), 1)])))
+    running = running_totals(points, list(nothing), block_micros=block_micros)
+    at = lambda p, c: F.max(F.when(F.col("_p") == p, F.col(c)))
+    per_row = running.groupBy("_id").agg(F.first("_row", ignorenulls=True).alias("_row"), *[
+        (at(0, c) - at(i, c)).alias(f"{name}{label}") for i, label in enumerate(spans, 1)
+        for c, name in (("_r", "_rows_"), ("_c", "_vals_"), ("_s", "_sum_"))])
+    return per_row.select("_row.*", *[c for c in per_row.columns if c not in ("_id", "_row")])
 
 
 def rolling_avg(df: DataFrame, key: str = "card_number", ts: str = "ts", value: str = "amount",
@@ -89,12 +87,10 @@ def rolling_avg(df: DataFrame, key: str = "card_number", ts: str = "ts", value:
     ``trailing_totals`` (exact decimal sums), so a key with a large share of all rows is split
     across (key, day) buckets instead of being sorted in one task.
     """
-    spans = {str(n): n * MICROS_PER_DAY for n in days}
-    totals = trailing_totals(df, spans, key, ts, value, id_col, block_micros)
-    means = totals.select(id_col, *[F.try_divide(F.col(f"_sum_{n}").cast("double"),
-                                                 F.col(f"_vals_{n}").cast("double"))
-                                    .alias(name.format(value=value, n=n)) for n in days])
-    return df.join(means, id_col)
+    totals = trailing_totals(df, {str(n): n * MICROS_PER_DAY for n in days}, key, ts, value, id_col, block_micros)
+    return totals.select(*df.columns, *[
+        F.try_divide(F.col(f"_sum_{n}").cast("double"), F.col(f"_vals_{n}").cast("double")).alias(name.format(value=value, n=n))
+        for n in days])
 
 
 def velocity(df: DataFrame, spans: Mapping[str, int], key: str = "card_number", ts: str = "ts",
@@ -104,13 +100,12 @@ def velocity(df: DataFrame, spans: Mapping[str, int], key: str = "card_number",
     without amounts) of the same key over each trailing span, the row itself included. Built on
     ``trailing_totals``, like ``rolling_avg``.
     """
-    totals = trailing_totals(df, spans, key, ts, value, id_col, block_micros)
     cols = []
     for lab in spans:
         cols += [F.col(f"_rows_{lab}").alias(f"tx_count_{lab}"),
                  F.when(F.col(f"_vals_{lab}") > 0, F.col(f"_sum_{lab}").cast("double"))
                  .alias(f"amount_{lab}")]
-    return df.join(totals.select(id_col, *cols), id_col)
+    return trailing_totals(df, spans, key, ts, value, id_col, block_micros).select(*df.columns, *cols)
 
 
 def latest_per_key(df: DataFrame, key: str = "card_number", ts: str = "ts",
