@@ -12,6 +12,8 @@ from fraudscope.plans.monitoring import THRESHOLD_SWEEP_SQL as M_SWEEP_SQL
 from fraudscope.session import run_dir
 from fraudscope.sources import feed as FD
 from fraudscope.sources import files as IO
+from fraudscope.sources.appended_csv import read_appended
+from fraudscope.sources.schemas import PAYMENTS
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.StringType()), T.StructField("scored_at", T.TimestampType()),
@@ -59,6 +61,14 @@ FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY source_f
       FROM c) WHERE rn = 1"""
 
 
+def load_payments_csv(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Load payments that were appended to CSV files below ``path`` into a typed table, every row as
+    often as it was landed; returns the table as written."""
+    out = out or f"{run_dir(spark, 'payments')}/payments"
+    IO.write_table(read_appended(spark, path, PAYMENTS), out)
+    return spark.read.schema(PAYMENTS).parquet(out)
+
+
 def export_alerts_jsonl(spark: SparkSession, data_dir: str, threshold: float = 800,
                         out: str | None = None) -> DataFrame:
     """Write the alerts as JSON Lines files and read them back under the declared schema."""
