@@ -20,6 +20,11 @@ def uniform(salt: str, key: Column | str) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(TWO_POW_32)
 
 
+def strip(col: Column | str) -> Column:
+    """Text without white space at either end; ``F.trim`` removes spaces only."""
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(" \t\n\r\x0b\x0c"))
+
+
 def nan_to_null(col: Column | str) -> Column:
     """NaN becomes null; in Spark ``NaN > x`` is true, which would flag unscored rows."""
     col = F.col(col) if isinstance(col, str) else col

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudscope.operators.windows import _SUM_TYPE, MICROS_PER_DAY, running_totals
+from fraudscope.operators.windows import _SUM_TYPE, MICROS_PER_DAY, running_totals, time_block
 
 
 def decisions_per_row(updates: DataFrame, key: str = "transaction_id") -> DataFrame:
@@ -53,7 +53,7 @@ def with_history(df: DataFrame, key: str = "card_number", id_col: str = "transac
     asked = F.when(F.col("label").isNotNull(), F.array(point(t - 1, 0), point(t - 1 - days * MICROS_PER_DAY, 1))).otherwise(F.array())
     points = df.select(F.col(id_col).alias("_id"), F.col(key).alias("_k"), F.inline(F.concat(
         landed, F.filter(decided, lambda d: d["_f"] != 0), asked)))
-    running = running_totals(points, ("_n", "_s", "_f"), ("_max",), block_micros).filter("_ask IS NOT NULL")
+    running = running_totals(points.withColumn("_b", time_block(block_micros)), ("_n", "_s", "_f"), ("_max",)).filter("_ask IS NOT NULL")
     now = lambda c: F.max(F.when(F.col("_ask") == 0, F.col(c)))
     recent = lambda c: now(c) - F.max(F.when(F.col("_ask") == 1, F.col(c)))
     mean = lambda total, count: F.try_divide(total.cast("double"), count.cast("double"))

@@ -55,16 +55,17 @@ def normalize(df: DataFrame, column_map: Mapping[str, str] | None = None,
     return df.withColumns(casts) if casts else df
 
 
-def drop_incomplete(df: DataFrame, subset: Iterable[str] | None = REQUIRED_FOR_FEATURES
-                    ) -> DataFrame:
-    """Drop rows with a null (or NaN) in any of ``subset`` (in any column when it is None).
+def drop_incomplete(df: DataFrame, subset: Iterable[str] | None = REQUIRED_FOR_FEATURES,
+                    keep_nan: bool = False) -> DataFrame:
+    """Drop rows with a null in any of ``subset`` (in any column when it is None), and with a NaN
+    unless ``keep_nan`` is set.
 
     Plain null conditions reach the Parquet scan, which ``dropna`` conditions do not.
     """
     kinds = dict(df.dtypes)
     for name in df.columns if subset is None else subset:
         df = df.filter(F.col(name).isNotNull())
-        if kinds[name] in ("double", "float"):
+        if kinds[name] in ("double", "float") and not keep_nan:
             df = df.filter(~F.isnan(name))
     return df
 

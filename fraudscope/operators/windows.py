@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
@@ -20,22 +20,26 @@ MICROS_PER_DAY = 86_400_000_000
 _SUM_TYPE = "decimal(38,10)"
 
 
+def time_block(micros: int = MICROS_PER_DAY) -> Column:
+    """The number of the time block that a point at ``_us`` (microseconds) lies in."""
+    return F.floor(F.col("_us") / F.lit(micros)).cast("long")
+
+
 def running_totals(points: DataFrame, sums: Sequence[str], peaks: Sequence[str] = (),
-                   block_micros: int = MICROS_PER_DAY) -> DataFrame:
+                   at: str = "_us") -> DataFrame:
     """``points`` with every measure replaced by its total (``sums``) or maximum (``peaks``) over all
-    points of the same key ``_k`` up to and including the point's time ``_us`` (microseconds).
+    points of the same key ``_k`` up to and including the point's place ``at`` (a time or a value).
 
-    No task holds a whole key: points are placed in (key, time block) buckets; per key, the running
-    totals over the blocks (one row per bucket, a short series even for the busiest key) give
-    what each bucket starts from, and a RANGE frame adds the points inside it.
+    No task holds a whole key: ``_b`` deals a key's points over blocks that ascend with ``at``; per key, the
+    running totals over the blocks (one row per block, a short series even for the busiest key)
+    give what each block starts from, and a RANGE frame adds the points inside it.
     """
-    points = points.withColumn("_b", F.floor(F.col("_us") / F.lit(block_micros)).cast("long"))
     measures = [(c, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + b) for c in sums]
     measures += [(c, F.max, lambda a, b: F.greatest(a, b)) for c in peaks]
     buckets = points.groupBy("_k", "_b").agg(*[total(c).alias(c) for c, total, _ in measures])
     earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     starts = buckets.select("_k", "_b", *[total(c).over(earlier).alias(f"_start{c}") for c, total, _ in measures])
-    inside = (Window.partitionBy("_k", "_b").orderBy("_us")
+    inside = (Window.partitionBy("_k", "_b").orderBy(at)
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     kept = [c for c in points.columns if c not in (*sums, *peaks, "_b")]
     return points.join(starts, ["_k", "_b"]).select(*kept, *[
@@ -69,7 +73,7 @@ def trailing_totals(df: DataFrame, spans: Mapping[str, int], key: str = "card_nu
     points = df.select(F.col(id_col).alias("_id"), F.col(key).alias("_k"), F.inline(F.array(
         point(0, us, row, weight),
         *[point(i, us - F.lit(span + 1), F.when(F.lit(False), row), nothing) for i, span in enumerate(spans.values(), 1)])))
-    running = running_totals(points, list(nothing), block_micros=block_micros)
+    running = running_totals(points.withColumn("_b", time_block(block_micros)), list(nothing))
     at = lambda p, c: F.max(F.when(F.col("_p") == p, F.col(c)))
     per_row = running.groupBy("_id").agg(F.first("_row", ignorenulls=True).alias("_row"), *[
         (at(0, c) - at(i, c)).alias(f"{name}{label}") for i, label in enumerate(spans, 1)

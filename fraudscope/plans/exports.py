@@ -13,6 +13,7 @@ from fraudscope.session import run_dir
 from fraudscope.sources import feed as FD
 from fraudscope.sources import files as IO
 from fraudscope.sources.appended_csv import read_appended
+from fraudscope.sources.named_tables import publish_table
 from fraudscope.sources.schemas import PAYMENTS
 
 ALERT_SCHEMA = T.StructType([
@@ -20,12 +21,6 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("score", T.DoubleType()), T.StructField("amount", T.DoubleType()),
     T.StructField("channel", T.StringType())])
 
-THRESHOLD_REPORT_SCHEMA = T.StructType([
-    T.StructField("threshold", T.IntegerType()), T.StructField("flagged", T.LongType()),
-    T.StructField("fraud_caught", T.LongType()), T.StructField("value_caught", T.DoubleType()),
-    T.StructField("fraud_detection_rate", T.DoubleType()),
-    T.StructField("fraud_value_detection_rate", T.DoubleType())])
-
 
 def ingest_feed_records(spark: SparkSession, data_dir: str, out: str | None = None
                         ) -> DataFrame:
@@ -81,15 +76,12 @@ EXPORT_ALERTS_JSONL_SQL = """SELECT transaction_id, scored_at, score, amount, ch
 FROM (SELECT DISTINCT * FROM scored_feed) WHERE score > 800 AND NOT isnan(score)"""
 
 
-def export_threshold_report_csv(spark: SparkSession, data_dir: str, out: str | None = None,
-                                replace: bool = False) -> DataFrame:
-    """Write the threshold sweep as a one-file CSV report with one header line and read it
-    back under the declared schema. Rerunning into a report folder the caller owns
-    (``replace=True``) replaces the report instead of appending a second header."""
-    out = out or f"{run_dir(spark, 'exports')}/threshold_report_csv"
+def export_threshold_report_csv(spark: SparkSession, data_dir: str, name: str = "threshold_report",
+                                root: str | None = None) -> DataFrame:
+    """Publish the threshold sweep as the CSV report ``name``: one file with one header line. A rerun
+    replaces the report. Returns the report as read back by its name."""
     sweep = M.threshold_sweep(unique_scored(spark, data_dir, ("transaction_id", "score", "is_fraud", "amount")))
-    IO.write_csv(sweep, out, mode="overwrite" if replace else "errorifexists", single_file=True)
-    return IO.read_csv(spark, out, THRESHOLD_REPORT_SCHEMA)
+    return publish_table(sweep, name, root, "csv")
 
 
 EXPORT_THRESHOLD_REPORT_CSV_SQL = M_SWEEP_SQL

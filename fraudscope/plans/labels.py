@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudscope.operators import joins as J
 from fraudscope.operators import labels as L
+from fraudscope.operators.point_in_time import decisions_per_row
 from fraudscope.plans.common import table, unique_payments
 from fraudscope.session import run_dir
 
@@ -36,6 +37,14 @@ def build_versions(spark: SparkSession, data_dir: str, path: str | None = None)
     return path
 
 
+def latest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(transaction_id, is_fraud: 0, 1 or null) of every payment after the last review round: the decision
+    of the payment's last round, or the landed label without one."""
+    decided = decisions_per_row(table(spark, data_dir, "label_updates")).select("transaction_id", "final")
+    return unique_payments(spark, data_dir, ("transaction_id", "is_fraud")).join(decided, "transaction_id", "left").select(
+        "transaction_id", F.when(F.col("final").isNotNull(), F.col("final.label")).otherwise(F.col("is_fraud")).alias("is_fraud"))
+
+
 def label_maturity_rounds(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Per saved version: operation, rows, rows known to be fraud and their percentage."""
     path = path or build_versions(spark, data_dir)

@@ -8,18 +8,23 @@ remaining training rows (seed ``'7'``), so tuning never sees test rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fraudscope.functions.columns import count_if, ratio
 from fraudscope.operators import evaluate as E
 from fraudscope.operators import models as MD
 from fraudscope.operators import windows as W
+from fraudscope.operators.drift import month_of
 from fraudscope.plans.common import unique_payments
 from fraudscope.session import run_dir
+from fraudscope.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 SPEC = MD.FeatureSpec()
@@ -29,7 +34,7 @@ MODEL_COLUMNS = ("transaction_id", "card_number", "ts", "amount", "attempts", "e
 
 def with_hour(df: DataFrame, ts: str = "ts") -> DataFrame:
     """UTC hour of day from epoch seconds, independent of the session time zone."""
-    return df.withColumn("hour_utc", F.floor((F.unix_seconds(F.col(ts)) % 86400) / 3600).cast("int"))
+    return df.withColumn("hour", F.floor((F.unix_seconds(F.col(ts)) % 86400) / 3600).cast("int"))
 
 
 def scoring_rows(spark: SparkSession, data_dir: str, chosen: DataFrame | None = None) -> DataFrame:
@@ -85,7 +90,10 @@ _MODELS: dict[tuple[str, str, str], str] = {}
 
 
 def _session_key(spark: SparkSession, data_dir: str, kind: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, data_dir, kind)
+    """Names a model by the files of its payments, so that new data is never scored by an old one."""
+    files = spark.read.format("binaryFile").load(table_path(data_dir, "payments")).select("path", "length", "modificationTime")
+    state = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+    return (spark.sparkContext.applicationId, f"{data_dir} {state}", kind)
 
 
 def _auc(scored: DataFrame, score: str = "fraud_probability") -> float | None:
@@ -252,6 +260,69 @@ def tuning_leaderboard(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
         "rank", *trials.columns)
 
 
+#: Training rows a task holds. Their number alone decides how rows are dealt, so that a month's model
+#: doesn't depend on what else the table holds.
+ROWS_PER_TASK = 100_000
+
+REFRESH_SCHEMA = ("month date, earlier_rows long, month_rows long, month_fraud long, auc double, cutoff double, "
+                  "genuine_decline_rate double, fraud_detection_rate double")
+
+
+def month_model(spark: SparkSession, root: str, month: dt.date) -> tuple[PipelineModel, float]:
+    """The model that ``monthly_model_refresh`` saved for ``month`` below ``root``, and its cutoff."""
+    cutoff = spark.read.parquet(f"{root}/cutoffs/{month}").first()[0]
+    return PipelineModel.load(f"{root}/models/{month}"), cutoff
+
+
+def _refresh(rows: DataFrame, root: str, month: dt.date, earlier_rows: int) -> dict:
+    """Fit on the rows before ``month``, save the model and its cutoff, and measure both on the month."""
+    spark, tasks = rows.sparkSession, 1 + earlier_rows // ROWS_PER_TASK
+    earlier = rows.filter(F.col("month") < month).repartition(tasks, "transaction_id").sortWithinPartitions("transaction_id")
+    split = E.stratified_split(earlier, "is_fraud", "transaction_id", 0.2, "7", "part", ("valid", "fit")).persist()
+    fit_rows, valid = (split.filter(F.col("part") == part).drop("part") for part in ("fit", "valid"))
+    model, rounds = MD.fit_gbt_with_patience(fit_rows, valid, SPEC, MD.max_bins(split, SPEC), patience=10, learning_rate=0.05, max_depth=6)
+    model.write().save(f"{root}/models/{month}")
+    scored = MD.score(valid, model, keep=("is_fraud",))
+    cutoff = E.recalibrate_threshold(scored, 0.05, "fraud_probability").first()["cutoff"]
+    spark.createDataFrame([(cutoff,)], "cutoff double").coalesce(1).write.parquet(f"{root}/cutoffs/{month}")
+    split.unpersist()
+    log.info("model of %s: %d rounds, cutoff %s", month, rounds, cutoff)
+    now = MD.score(rows.filter(F.col("month") == month), model, keep=("is_fraud",)).persist()
+    above = F.col("fraud_probability") > F.lit(cutoff)
+    share = lambda label: ratio(count_if(above & (F.col("is_fraud") == label)), count_if(F.col("is_fraud") == label))
+    rates = now.agg(share(0).alias("genuine_decline_rate"), share(1).alias("fraud_detection_rate")).first().asDict()
+    auc = _auc(now)
+    now.unpersist()
+    return {"auc": auc, "cutoff": cutoff, **rates}
+
+
+def monthly_model_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Walk through the months: train the boosted trees on everything before a month, choose the cutoff that
+    would have declined 5% of genuine payments, and see how both do in that month.
+
+    Models and cutoffs are saved per month below ``root`` (a fresh run folder by default), where
+    ``month_model`` finds them in any later session. Months are refreshed side by side.
+    """
+    root = root or run_dir(spark, "monthly_models")
+    scoring_rows(spark, data_dir).filter(F.col("is_fraud").isNotNull()).withColumn("month", month_of(F.col("ts"))).write.partitionBy(
+        "month").parquet(f"{root}/rows")
+    rows = spark.read.parquet(f"{root}/rows")
+    counts = [r.asDict() for r in rows.groupBy("month").agg(F.count(F.lit(1)).alias("month_rows"), count_if(F.col("is_fraud") == 1).alias(
+        "month_fraud")).orderBy("month").collect()]
+    for before, month in zip(counts, counts[1:]):
+        month["earlier_rows"] = before.get("earlier_rows", 0) + before["month_rows"]
+        month["earlier_fraud"] = before.get("earlier_fraud", 0) + before["month_fraud"]
+
+    def refreshed(month: dict) -> dict:
+        both = 0 < month["earlier_fraud"] < month["earlier_rows"]
+        return month | (_refresh(rows, root, month["month"], month["earlier_rows"]) if both else {})
+
+    with ThreadPoolExecutor(4) as pool:
+        results = list(pool.map(refreshed, counts[1:]))
+    names = [c.split()[0] for c in REFRESH_SCHEMA.split(", ")]
+    return spark.createDataFrame([tuple(r.get(name) for name in names) for r in results], REFRESH_SCHEMA)
+
+
 def score_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every distinct payment with time, amount and card using the saved model."""
     model = gbt_model(spark, data_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fraudscope.functions.columns import strip
 from fraudscope.operators import aggregates as A
 from fraudscope.operators import joins as J
 from fraudscope.operators import prepare as P
@@ -85,7 +86,7 @@ SELECT k.transaction_id, k.mcc, k.is_fraud, r.fraud_ratio_per_mcc FROM k LEFT JO
 
 def drop_incomplete_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with card, amount, time and MCC all present; repeats kept as they are."""
-    return P.drop_incomplete(table(spark, data_dir, "payments")).select(*PAYMENT_COLUMNS)
+    return P.drop_incomplete(table(spark, data_dir, "payments"), keep_nan=True).select(*PAYMENT_COLUMNS)
 
 
 DROP_INCOMPLETE_PAYMENTS_SQL = f"""SELECT {', '.join(PAYMENT_COLUMNS)} FROM payments
@@ -168,7 +169,7 @@ def enrich_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     pays = unique_payments(spark, data_dir,
                            ["transaction_id", "customer_id", "card_number", "mcc", "amount"])
     codes = table(spark, data_dir, "mcc_codes").select(
-        "mcc", F.trim(F.col("merchant_category")).alias("merchant_category"))
+        "mcc", strip("merchant_category").alias("merchant_category"))
     out = J.enrich(pays, codes, "mcc", {"merchant_category": "merchant_category"},
                    defaults={"merchant_category": "Unknown"})
     out = J.enrich(out, table(spark, data_dir, "cardholders"), "customer_id",
@@ -181,7 +182,7 @@ def enrich_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ENRICH_PAYMENTS_SQL = f"""WITH {DEDUP_PAYMENTS}
 SELECT p.transaction_id, p.customer_id, p.card_number, p.mcc, p.amount,
-       coalesce(trim(m.merchant_category), 'Unknown') AS merchant_category,
+       coalesce(trim(m.merchant_category, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), 'Unknown') AS merchant_category,
        h.age, h.segment, c.status AS card_status, c.card_expiry
 FROM p LEFT JOIN mcc_codes m ON p.mcc = m.mcc
 LEFT JOIN cardholders h ON p.customer_id = h.customer_id

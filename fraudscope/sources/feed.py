@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudscope.functions.columns import strip
 from fraudscope.sources.schemas import FEED_RECORDS
 
 ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$"
@@ -39,7 +40,7 @@ def parse_time(col: Column) -> Column:
     The zone is made explicit before parsing, so the result does not depend on the session
     time zone; malformed text (or an impossible date) gives null.
     """
-    text = F.trim(col)
+    text = strip(col)
     utc = F.concat(F.regexp_replace(F.regexp_replace(text, "Z$", ""), " ", "T"), F.lit("Z"))
     return F.when(text.rlike(ISO_TIME), F.try_to_timestamp(utc))
 
@@ -53,9 +54,9 @@ def parse_feed(raw: DataFrame) -> DataFrame:
     body = raw.filter(F.col("transaction_id").isNull()
                       | (F.col("transaction_id") != F.lit("transaction_id")))
     body = body.distinct()  # a file landed twice repeats (file, line) with identical fields
-    amount_text = F.trim(F.col("amount"))
-    fraud_text = F.lower(F.trim(F.col("fraud")))
-    mcc_text = F.trim(F.col("mcc"))
+    amount_text = strip(F.col("amount"))
+    fraud_text = F.lower(strip(F.col("fraud")))
+    mcc_text = strip(F.col("mcc"))
     digits = F.regexp_replace(F.col("card_number"), r"[^0-9]", "")
     raw_text = F.struct(*[F.col(c) for c in ("timestamp", "merchant_id", "amount", "channel",
                                              "currency", "fraud", "mcc", "card_number")])
@@ -64,7 +65,7 @@ def parse_feed(raw: DataFrame) -> DataFrame:
         parse_time(F.col("timestamp")).alias("ts"),
         F.expr("try_cast(trim(merchant_id) AS BIGINT)").alias("merchant_id"),
         F.when(amount_text.rlike(DECIMAL), amount_text.cast("double")).alias("amount"),
-        F.lower(F.trim(F.col("channel"))).alias("channel"),
+        F.lower(strip(F.col("channel"))).alias("channel"),
         F.col("currency"),
         F.when(fraud_text.isin("1", "true"), F.lit(1))
         .when(fraud_text.isin("0", "false"), F.lit(0)).alias("is_fraud"),

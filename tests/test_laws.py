@@ -152,15 +152,15 @@ def test_shapley_linear_model_is_exact(spark):
         assert grp.contribution.sum() == pytest.approx(grp.prediction.iloc[0] - grp.base_value.iloc[0])
 
 
-def test_csv_report_rerun_has_one_header(spark, sf0001, tmp_path):
-    out = str(tmp_path / "report")
-    PE.export_threshold_report_csv(spark, sf0001, out)
-    with pytest.raises(Exception):
-        PE.export_threshold_report_csv(spark, sf0001, out)
-    back = PE.export_threshold_report_csv(spark, sf0001, out, replace=True)
-    lines = "".join(open(p).read() for p in __import__("glob").glob(f"{out}/*.csv")).splitlines()
-    assert sum(1 for line in lines if line.startswith("threshold,")) == 1
-    assert back.count() == 5
+def test_csv_report_rerun_replaces_it(spark, sf0001, scratch):
+    import glob
+    from fraudscope.sources.named_tables import open_table
+    for _ in range(2):
+        back = PE.export_threshold_report_csv(spark, sf0001, "sweep_report", scratch)
+    assert back.count() == 5 and open_table(spark.newSession(), "sweep_report", scratch).count() == 5
+    for path in glob.glob(f"{scratch}/sweep_report/*/*.csv"):
+        lines = open(path).read().splitlines()
+        assert len(lines) == 6 and sum(line.startswith("threshold,") for line in lines) == 1
 
 
 def test_jsonl_alerts_round_trip(spark, sf0001, tmp_path):

@@ -32,9 +32,10 @@ def test_value_tuning_laws(spark, sf0001):
         assert 0 <= t.val_fraud_value_detection_rate <= 1 and 0 <= t.val_fraud_detection_rate <= 1
 
 
-def test_importances_name_model_inputs(spark, sf0001):
+def test_importances_name_all_model_inputs(spark, sf0001):
     rows = PM.top_feature_importances(spark, sf0001).orderBy("rank").collect()
-    assert {r.feature for r in rows} <= set(MD.FeatureSpec().names)
+    assert {r.feature for r in rows} == {"amount", "attempts", "entry_mode", "channel", "mcc", "card_type", "hour",
+                                         "avg_amount_7d", "avg_amount_30d"}
     values = [r.importance for r in rows]
     assert values == sorted(values, reverse=True) and sum(values) == pytest.approx(1.0)
 
@@ -73,3 +74,22 @@ def test_case_view_of_given_payments(spark, sf0001):
         assert {c.feature for c in r.contributions} == set(MD.NUMERIC)
         assert len(r.similar) == 10 and all(n.pc1 is not None for n in r.similar)
         assert r.last_payments and all(p.category for p in r.last_payments)
+
+
+def test_monthly_refresh_never_looks_ahead(spark, sf0001, scratch):
+    """A month's result and model don't change when later payments arrive, and are found again."""
+    payments = spark.read.parquet(f"{sf0001}/payments.parquet")
+    results = {}
+    for end in ("2025-04-01", "2025-05-01"):
+        payments.filter(F.col("ts") < end).write.parquet(f"{scratch}/{end}/payments.parquet")
+        results[end] = PM.monthly_model_refresh(spark, f"{scratch}/{end}", f"{scratch}/{end}/refresh").orderBy("month").collect()
+    early, later = results.values()
+    assert [str(r.month) for r in later] == ["2025-02-01", "2025-03-01", "2025-04-01"] and early == later[:2]
+    month = later[1].month
+    rows = PM.scoring_rows(spark, f"{scratch}/2025-05-01")
+    scores = []
+    for end, found in results.items():
+        model, cutoff = PM.month_model(spark, f"{scratch}/{end}/refresh", month)
+        assert cutoff == found[1].cutoff
+        scores.append(sorted(map(tuple, MD.score(rows, model).collect())))
+    assert scores[0] == scores[1]
