@@ -71,12 +71,23 @@ SELECT transaction_id, is_fraud, amount,
   CASE WHEN rk <= ceil(n * 3 / 10) THEN 'test' ELSE 'train' END AS split FROM r"""
 
 
+#: Training rows a task holds.
+ROWS_PER_TASK = 100_000
+
+
+def arranged(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """The rows dealt and ordered by their ids and number alone. Seeded training draws rows by place, so
+    a model would otherwise change with the plan that made its rows, or with rows it never sees."""
+    tasks = 1 + (rows.count() if count is None else count) // ROWS_PER_TASK
+    return rows.repartition(tasks, "transaction_id").sortWithinPartitions("transaction_id")
+
+
 def prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(fit, valid, test)`` model rows."""
     rows = scoring_rows(spark, data_dir).filter(F.col("is_fraud").isNotNull())
     split = labelled_split(spark, data_dir).select("transaction_id", "split")
     # Persisted: every trial and the final fit reuse the same prepared rows.
-    rows = rows.join(split, "transaction_id").persist()
+    rows = arranged(rows.join(split, "transaction_id").persist())
     train = rows.filter(F.col("split") == "train").drop("split")
     test = rows.filter(F.col("split") == "test").drop("split")
     inner = E.stratified_split(train, "is_fraud", "transaction_id", 0.2, "7", "part",
@@ -260,10 +271,6 @@ def tuning_leaderboard(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
         "rank", *trials.columns)
 
 
-#: Training rows a task holds. Their number alone decides how rows are dealt, so that a month's model
-#: doesn't depend on what else the table holds.
-ROWS_PER_TASK = 100_000
-
 REFRESH_SCHEMA = ("month date, earlier_rows long, month_rows long, month_fraud long, auc double, cutoff double, "
                   "genuine_decline_rate double, fraud_detection_rate double")
 
@@ -276,8 +283,7 @@ def month_model(spark: SparkSession, root: str, month: dt.date) -> tuple[Pipelin
 
 def _refresh(rows: DataFrame, root: str, month: dt.date, earlier_rows: int) -> dict:
     """Fit on the rows before ``month``, save the model and its cutoff, and measure both on the month."""
-    spark, tasks = rows.sparkSession, 1 + earlier_rows // ROWS_PER_TASK
-    earlier = rows.filter(F.col("month") < month).repartition(tasks, "transaction_id").sortWithinPartitions("transaction_id")
+    spark, earlier = rows.sparkSession, arranged(rows.filter(F.col("month") < month), earlier_rows)
     split = E.stratified_split(earlier, "is_fraud", "transaction_id", 0.2, "7", "part", ("valid", "fit")).persist()
     fit_rows, valid = (split.filter(F.col("part") == part).drop("part") for part in ("fit", "valid"))
     model, rounds = MD.fit_gbt_with_patience(fit_rows, valid, SPEC, MD.max_bins(split, SPEC), patience=10, learning_rate=0.05, max_depth=6)

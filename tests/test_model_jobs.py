@@ -93,3 +93,12 @@ def test_monthly_refresh_never_looks_ahead(spark, sf0001, scratch):
         assert cutoff == found[1].cutoff
         scores.append(sorted(map(tuple, MD.score(rows, model).collect())))
     assert scores[0] == scores[1]
+
+
+def test_fresh_forest_scores_after_an_observation(spark, sf0001):
+    from pyspark.sql import Observation
+    rows = PM.scoring_rows(spark, sf0001).filter(F.col("is_fraud").isNotNull())
+    seen = Observation("rows")
+    rows.observe(seen, F.count(F.lit(1)).alias("n")).count()
+    model = MD.fit(rows, PM.SPEC, MD.forest(MD.max_bins(rows, PM.SPEC), num_trees=2))
+    assert len(MD.score(rows, model).collect()) == seen.get["n"]  # a count would not run the model
