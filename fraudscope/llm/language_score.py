@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudscope.llm import recurrent_model as rnn
@@ -39,9 +39,11 @@ def token_counts(texts: DataFrame) -> DataFrame:
 
 
 class Vocabulary:
-    """The most frequent words with their counts, numbered for the model."""
+    """The most frequent words with their counts, numbered for the model. The end token comes first
+    whatever its count, so the model always has it under the same number, 0."""
 
     def __init__(self, top: list[tuple[str, int]], n_tokens: int, n_words: int, forms: dict[int, tuple[int, int]]):
+        top = sorted(top, key=lambda t: (t[0].encode() != END, -t[1], t[0]))
         words = [w.encode() for w, _ in top]
         self.place = {w: i for i, w in enumerate(words)}
         self.tokens, self.total = n_tokens, n_tokens + n_words + 1
@@ -57,7 +59,7 @@ class Vocabulary:
         counts[HEAD:] = [n for n, _ in rest]
         self.counts = counts
         self.log_form = np.log10([n + v + 1 for n, v in rest])
-        self.end = self.place.get(END, 0)
+        self.end = 0
 
     @staticmethod
     def form(word: bytes) -> int:
@@ -78,7 +80,11 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     last = F.conv(F.right(F.hex("word"), F.lit(2)), 16, 10).cast("int") % rnn.FORMS
     forms = {r.form: (r.tokens, r.words) for r in counts.groupBy(last.alias("form")).agg(
         F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("words")).collect()}
-    top = counts.orderBy(F.desc("n"), "word").limit(TABLE).collect()
+    # Words of equal count enter the table together, so the cut needs only how many words have each count.
+    upto = F.sum("words").over(Window.orderBy(F.desc("n")))
+    least = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).select("n", upto.alias("upto")).filter(
+        F.col("upto") <= TABLE).agg(F.min("n")).first()[0]
+    top = counts.filter((F.col("n") >= F.lit(least)) | (F.col("word") == END.decode())).collect()
     return Vocabulary([(r.word, r.n) for r in top], sum(t for t, _ in forms.values()), sum(w for _, w in forms.values()), forms)
 
 
