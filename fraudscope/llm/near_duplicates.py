@@ -185,16 +185,16 @@ def classes(docs: DataFrame) -> DataFrame:
     keyed = docs.withColumn("_node", text_key("text"))
     texts = keyed.select(F.col("_node").alias("node"), F.transform(
         spaced_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
-    linked = write_once(linked_texts(texts)).withColumnRenamed("node", "_node")
-    return keyed.join(linked, "_node", "left").withColumn(
-        "_class", F.coalesce("component", "_node")).drop("component")
+    linked = write_once(linked_texts(texts)).select(F.col("node").alias("_node"), F.col("component").alias("_linked"))
+    return keyed.join(linked, "_node", "left").withColumn("_class", F.coalesce("_linked", "_node")).drop("_linked")
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """One document of each group of near copies: one whose text its lowest doc_id has."""
-    grouped = classes(docs)
-    chosen = grouped.groupBy("_class").agg(F.min_by("_node", F.struct(F.col("doc_id").isNull(), "doc_id")).alias("_node"))
-    return grouped.join(chosen, ["_class", "_node"], "left_semi").dropDuplicates(["_node"]).select(*docs.columns)
+    """One document of each group of near copies: that of its lowest doc_id, a null one last."""
+    grouped = classes(docs).withColumn("_id", F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_node", "_id"))
+    chosen = grouped.groupBy("_class").agg(first.alias("first")).select("_class", "first._node", "first._id")
+    return grouped.join(chosen, ["_class", "_node", "_id"], "left_semi").dropDuplicates(["_node"]).select(*docs.columns)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

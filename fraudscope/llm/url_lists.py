@@ -34,7 +34,9 @@ def validity(entries: DataFrame) -> DataFrame:
 
 
 def judge(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """``captures`` (url, fetched_at, others) plus host, blocked, and the sorted lists that block it."""
+    """``captures`` (url, fetched_at, others) plus host, blocked, and the sorted lists that block it,
+    in place of columns of these names."""
+    captures = captures.drop("host", "blocked", "lists")
     labels = F.split("host", r"\.")
     domains = F.when(F.col("host").isNull(), F.array().cast("array<string>")).otherwise(F.transform(
         F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), ".")))
