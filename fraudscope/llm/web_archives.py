@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from fraudscope.llm.text import broadcast_if_small, write_once
 from fraudscope.session import run_dir
 
-#: Aimed size of an archive, and of the slices in which it is read.
-ARCHIVE_BYTES, SLICE_BYTES = 64 * 1024 ** 2, 4 * 1024 ** 2
+#: Aimed size of an archive, of the slices in which it is read, and about that of a record's fields.
+ARCHIVE_BYTES, SLICE_BYTES, HEAD_BYTES = 64 * 1024 ** 2, 4 * 1024 ** 2, 500
 DIGITS, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -67,11 +67,11 @@ def write_archives(pages: DataFrame, path: str) -> None:
                ).otherwise(""),
         field("Content-Type", F.lit("application/http; msgtype=response")),
         field("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"))
-    total = keyed.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
+    mean = pages.agg(F.avg(F.octet_length("payload"))).first()[0] or 0
+    # Tasks write what they read, in archives of so many records; pages aren't shuffled for even sizes.
     # The line separator is the second of the two line ends that close a record.
-    named.repartition(1 + total // ARCHIVE_BYTES, "id", "digest").select(
-        F.concat(head.cast("binary"), block, F.lit(b"\r\n")).cast("string").alias("value")).write.option(
-        "lineSep", "\r\n").text(path)
+    named.select(F.concat(head.cast("binary"), block, F.lit(b"\r\n")).cast("string").alias("value")).write.option(
+        "maxRecordsPerFile", 1 + int(ARCHIVE_BYTES / (mean + HEAD_BYTES))).option("lineSep", "\r\n").text(path)
 
 
 class Damaged(Exception):
