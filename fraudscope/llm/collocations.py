@@ -29,8 +29,9 @@ from fraudscope.llm.text import write_once
 MIN_COUNT, TOP, SCALE = 10, 2000, 1_000_000
 #: A shorter phrase goes if a longer one around it has at least this percentage of its count.
 COVERED = 50
-#: Words counted at a time, bytes split at a time, and characters of text for each part.
-CHUNK_WORDS, WINDOW, PART_CHARS = 4_000_000, 1 << 24, 30_000_000
+#: Words counted at a time, bytes and rows split at a time, which bound a task's memory (about 400 MB),
+#: and characters of text for each part.
+CHUNK_WORDS, WINDOW, ROWS, PART_CHARS = 1_000_000, 1 << 21, 500, 20_000_000
 
 #: What each byte is: part of a word (0), a space (1), or the end of a piece (2).
 KIND = np.zeros(256, np.uint8)
@@ -80,11 +81,11 @@ def _counted(words: pa.Array, piece: np.ndarray, parts: int) -> Iterator[tuple[i
     spelled = coded.dictionary
     keys = np.fromiter((xxhash.xxh3_64_intdigest(w) or 1 for w in spelled.to_pylist()), np.uint64, len(spelled))
     order = np.argsort(keys)
-    rank = np.empty(len(keys), np.int64)
+    rank = np.empty(len(keys), np.int32)
     rank[order] = np.arange(1, len(keys) + 1)
     keys, code = np.r_[np.uint64(END), keys[order]], rank[coded.indices.to_numpy()]
     two, three = piece[1:] == piece[:-1], piece[2:] == piece[:-2]
-    runs = np.zeros((3, len(code) + two.sum() + three.sum()), np.int64)
+    runs = np.zeros((3, len(code) + two.sum() + three.sum()), np.int32)
     runs[0] = np.concatenate([code, code[:-1][two], code[:-2][three]])
     runs[1, len(code):] = np.concatenate([code[1:][two], code[1:-1][three]])
     runs[2, len(code) + two.sum():] = code[2:][three]
@@ -115,7 +116,7 @@ def shard_counts(docs: DataFrame, parts: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = defaultdict(list), 0
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
             langs = batch.column(0).dictionary_encode()
             for code, lang in enumerate(langs.dictionary.to_pylist()):
                 mine = pa.array(np.flatnonzero(langs.indices.to_numpy() == code))
@@ -135,18 +136,14 @@ def united(shards: DataFrame, min_count: int) -> DataFrame:
     """One automaton per language and part with the runs that occur ``min_count`` times or more,
     the keys and spelling of its single words, and ``n_words``, how many words were counted."""
     def run(table: pa.Table) -> pa.Table:
-        blocks = [automata.load(b) for b in table["automaton"].to_pylist()]
-        words, runs, counts = automata.union(blocks)
-        single = runs[1] == np.searchsorted(words, np.uint64(END))
-        total, kept = int(counts[single].sum()), counts >= min_count
-        keys = []
-        for block in blocks:
-            a, b, _ = listed = block.words[automata.listed(block)]
-            keys.append(a[b == END])
-        keys, at = np.unique(np.concatenate(keys), return_index=True)
-        often = np.isin(keys, words[runs[0, single & kept]])
+        blocks = table["automaton"].to_pylist()
+        singles = [automata.singles(b) for b in blocks]
+        total = sum(int(n.sum()) for _, n in singles)
+        keys, at = np.unique(np.concatenate([k for k, _ in singles]), return_index=True)
+        words, runs, counts = automata.union(blocks, min_count)
+        often = np.isin(keys, words[runs[0, words[runs[1]] == END]])
         spelled = pa.chunked_array([c.flatten() for c in table["spelled"].chunks]).take(pa.array(at[often]))
-        automaton = automata.dump(automata.build(words, runs[:, kept], counts[kept])) if kept.any() else None
+        automaton = automata.dump(automata.build(words, runs, counts)) if len(counts) else None
         return pa.table({
             "lang": table["lang"][:1], "part": table["part"][:1], "automaton": pa.array([automaton], pa.binary()),
             "keys": pa.array([keys[often].view(np.int64)], pa.list_(pa.int64())),

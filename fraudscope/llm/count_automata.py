@@ -18,6 +18,8 @@ from fraudscope.llm.arrays import GOLDEN, mix, within
 
 #: Key, and code, of the end of a run.
 END = 0
+#: About how many runs are summed at a time.
+RANGE_RUNS = 500_000
 
 
 class Automaton(NamedTuple):
@@ -35,11 +37,22 @@ class Automaton(NamedTuple):
     counts: np.ndarray
 
 
-def summed(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ones of ``runs`` (three rows of word codes) in order, with their summed counts."""
+def summed(runs: np.ndarray, counts: np.ndarray, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of ``runs`` (three rows of word codes) in order, with their summed counts, if
+    these are ``least`` or more. One range of first words is summed at a time, which bounds the memory."""
     if not len(counts):
         return runs, counts
-    width = int(runs.max()) + 1
+    width, done = int(runs.max()) + 1, []
+    edges = np.linspace(0, width, 2 + len(counts) // RANGE_RUNS).astype(np.int64)
+    for low, high in zip(edges[:-1], edges[1:]):
+        mine = np.flatnonzero((runs[0] >= low) & (runs[0] < high))
+        if len(mine):
+            kept, sums = _summed(runs[:, mine].astype(np.int64), counts[mine], width)
+            done.append((kept[:, sums >= least].astype(np.int32), sums[sums >= least]))
+    return np.concatenate([d[0] for d in done], axis=1), np.concatenate([d[1] for d in done])
+
+
+def _summed(runs: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     pairs, pair = np.unique(runs[0] * width + runs[1], return_inverse=True)
     key = pair * width + runs[2]
     order = np.argsort(key)
@@ -84,11 +97,16 @@ def listed(automaton: Automaton) -> np.ndarray:
     return np.stack([np.repeat(a, size), np.repeat(b, size), automaton.third[last]])
 
 
-def union(automata: list[Automaton]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words, runs and summed counts of several automata."""
-    words = np.unique(np.concatenate([a.words for a in automata]))
-    runs = [np.searchsorted(words, a.words)[listed(a)] for a in automata]
-    return words, *summed(np.concatenate(runs, axis=1), np.concatenate([a.counts for a in automata]))
+def union(automata: list[bytes], least: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words, runs and summed counts of several stored automata, for runs that occur ``least`` times."""
+    words = np.unique(np.concatenate([stored_words(a) for a in automata]))
+    runs, counts = [], []
+    for automaton in map(load, automata):
+        runs.append(np.searchsorted(words, automaton.words).astype(np.int32)[listed(automaton)])
+        counts.append(automaton.counts.astype(np.int32))
+    joined = np.concatenate(runs, axis=1)
+    runs.clear()
+    return words, *summed(joined, np.concatenate(counts).astype(np.int64), least)
 
 
 def compose(keys: np.ndarray, automaton: Automaton) -> np.ndarray:
@@ -124,3 +142,16 @@ def dump(automaton: Automaton) -> bytes:
 def load(data: bytes) -> Automaton:
     words, *rest = pickle.loads(data)
     return Automaton(words.astype(np.uint64), *(part.astype(np.int64) for part in rest))
+
+
+def stored_words(data: bytes) -> np.ndarray:
+    """The words of a stored automaton."""
+    return pickle.loads(data)[0].astype(np.uint64)
+
+
+def singles(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of the runs of one word in a stored automaton, in order."""
+    automaton = load(data)
+    runs = listed(automaton)
+    alone = automaton.words[runs[1]] == END
+    return automaton.words[runs[0, alone]], automaton.counts[alone]

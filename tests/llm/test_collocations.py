@@ -51,7 +51,7 @@ def test_phrases_equal_plain_counting(spark, monkeypatch):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
-def test_automata_keep_and_look_up_counts():
+def test_automata_keep_and_look_up_counts(monkeypatch):
     draw, keys = np.random.default_rng(1), np.r_[np.uint64(0), np.arange(100, 130, dtype=np.uint64)]
     runs = draw.integers(1, 31, (3, 4000))
     runs[2, ::3] = 0
@@ -59,8 +59,9 @@ def test_automata_keep_and_look_up_counts():
     sorted_runs, counts = count_automata.summed(runs, np.ones(4000, np.int64))
     want = Counter(map(tuple, runs.T.tolist()))
     assert dict(zip(map(tuple, sorted_runs.T.tolist()), counts.tolist())) == want
-    halves = [count_automata.load(count_automata.dump(count_automata.build(keys, *count_automata.summed(
-        half, np.ones(2000, np.int64))))) for half in (runs[:, :2000], runs[:, 2000:])]
+    monkeypatch.setattr(count_automata, "RANGE_RUNS", 300)
+    halves = [count_automata.dump(count_automata.build(keys, *count_automata.summed(
+        half, np.ones(2000, np.int64)))) for half in (runs[:, :2000], runs[:, 2000:])]
     words, both, summed = count_automata.union(halves)
     assert (words[both] == keys[sorted_runs]).all() and (summed == counts).all()
     automaton = count_automata.build(words, both, summed)
