@@ -62,9 +62,13 @@ def _long_hash(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def seeds(texts: DataFrame, gram: int, width: int, key_words: int) -> DataFrame:
+def seeds(texts: DataFrame, gram: int, width: int, key_words: int, around: int = 0) -> DataFrame:
     """(node, at, ordinal, key) for the selected positions of ``texts`` (node, words). ``key`` is a
-    hash of the ``key_words`` words from there; positions with fewer words left are skipped."""
+    hash of the ``key_words`` words from there; positions with fewer words left are skipped.
+
+    With ``around``, also ``after`` and ``before``: small hashes of the ``around`` words that start
+    and that end with the seed, or of the text's last and first ones near its ends. Texts must
+    then have that many words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, _, words, offsets in chunks(batch.column(1)):
@@ -75,13 +79,17 @@ def seeds(texts: DataFrame, gram: int, width: int, key_words: int) -> DataFrame:
                 ordinal = np.arange(len(row)) - np.searchsorted(row, row)
                 whole = at + key_words <= np.diff(offsets)[row]
                 at, row, ordinal = at[whole], row[whole], ordinal[whole]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(row + start)), pa.array(at.astype(np.int32)),
-                    pa.array(ordinal.astype(np.int32)),
-                    pa.array(_long_hash(words, key_words)[offsets[row] + at].view(np.int64))],
-                    ["node", "at", "ordinal", "key"])
+                columns = {"node": batch.column(0).take(pa.array(row + start)), "at": pa.array(at.astype(np.int32)),
+                           "ordinal": pa.array(ordinal.astype(np.int32)),
+                           "key": pa.array(_long_hash(words, key_words)[offsets[row] + at].view(np.int64))}
+                if around:
+                    context = (_long_hash(words, around) >> np.uint64(48)).astype(np.int32)
+                    last = np.diff(offsets)[row] - around
+                    columns["after"] = pa.array(context[offsets[row] + np.minimum(at, last)])
+                    columns["before"] = pa.array(context[offsets[row] + np.clip(at + key_words - around, 0, last)])
+                yield pa.RecordBatch.from_pydict(columns)
     return texts.select("node", "words").mapInArrow(
-        run, "node binary, at int, ordinal int, key long")
+        run, "node binary, at int, ordinal int, key long" + (", after int, before int" if around else ""))
 
 
 def repeated(found: DataFrame) -> DataFrame:

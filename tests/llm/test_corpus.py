@@ -213,3 +213,26 @@ def test_mixing_rates_meet_targets(spark):
     rated = judged.withColumn("r", mixing.rate_after(steps))
     total = rated.agg(*[F.sum(F.col("r") * F.col("_mix")[0] * F.col("_mix")[d + 1]) for d in range(3)]).first()
     assert abs(total[1] / total[0] - 0.5 * 2500 / 5000) < 0.05 and total[2] < 10 and rated.filter("r < 0").count() == 0
+
+
+def test_shared_passages_are_found_among_texts_that_have_parts_of_them(spark):
+    """Sixty pairs of texts share 60 words, whose halves also stand in three other texts each; and sixty
+    pairs share 80 words, six of them changed."""
+    texts, pairs = [], []
+    for k in range(60):
+        whole = prose(5000 + k, 60).split()
+        parts = [whole, whole, *[whole[:30]] * 3, *[whole[30:]] * 3]
+        pairs.append((len(texts), len(texts) + 1))
+        texts += [[*prose(9000 + 10 * k + i, 40).split(), *part, *prose(19000 + 10 * k + i, 40).split()] for i, part in enumerate(parts)]
+    for k in range(60):
+        whole = prose(7000 + k, 80).split()
+        changed = [f"new{i}" if i in (9, 22, 35, 48, 60, 71) else w for i, w in enumerate(whole)]
+        pairs.append((len(texts), len(texts) + 1))
+        texts += [[*prose(29000 + 2 * k + i, 40).split(), *part] for i, part in enumerate((whole, changed))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    node = {bytes(r.node): r.doc_id for r in docs.select("doc_id", text_key("text").alias("node")).collect()}
+    got = {node[bytes(r.node)]: r for r in fuzzy_passages.fuzzy_spans(distinct_texts(docs)).collect()}
+    linked = [a in got and b in {node[bytes(o)] for o in got[a].others} for a, b in pairs]
+    assert all(linked[:60]) and sum(linked[60:]) >= 57
+    assert all([tuple(s) for s in got[a].spans] == [(40, 100)] for a, _ in pairs[:60])
+    assert set(got) == {i for pair in pairs for i in pair}
