@@ -84,7 +84,7 @@ def kth_row(df: DataFrame, spec: Sequence[OrderKey], k: int, n: int | None = Non
     Each turn draws about ``SAMPLE_ROWS`` rows, picks two that should enclose the target, and
     counts the rows before, at and between them in one aggregate. The next turn looks only at
     the part that holds the target, usually a twentieth of the rows, until a sample is all of it.
-    The data is never shuffled or saved.
+    Each turn reads ``df`` again, so save it first if it is costly to make.
     """
     rows = df.select(*[name for name, _, _ in spec])
     if n is None:
@@ -174,9 +174,18 @@ def evaluate_at_decline(df: DataFrame, decline_rate: float = 0.05, score: str =
     ascending) and measure the share of fraud rows and fraud value declined.
 
     ``n`` counts every row given, unscored ones included; a zero denominator gives 0. The last
-    declined row is found with ``kth_row``; "declined" is then a predicate (at or before that
-    row), so the report is one more aggregate.
+    declined row is found with ``kth_row`` in the four columns needed, which are saved once;
+    "declined" is then a predicate (at or before that row), so the report is one more aggregate.
     """
+    return _at_decline(_saved(df.select(*dict.fromkeys([score, label, amount, key]))), decline_rate, score, label, amount, key)
+
+
+def _saved(df: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def _at_decline(df: DataFrame, decline_rate: float, score: str, label: str, amount: str, key: str) -> DataFrame:
     rows = df.select(nan_to_null(score).alias("_s"), F.col(label).alias("_y"),
                      F.col(amount).alias("_a"), F.col(key).alias("_k"))
     spec = [("_s", False, True), ("_k", True, True)]
@@ -202,12 +211,11 @@ def compare_models(df: DataFrame, scores: dict[str, str], decline_rate: float =
                    key: str = "transaction_id") -> DataFrame:
     """AUC and fraud caught at a decline rate for several score columns on the same rows, which
     are read once and saved with the columns needed."""
-    ensure_checkpoint_dir(df.sparkSession)
-    df = df.select(*{key: 0, label: 0, amount: 0, **dict.fromkeys(scores.values())}).checkpoint()
+    df = _saved(df.select(*{key: 0, label: 0, amount: 0, **dict.fromkeys(scores.values())}))
     parts = []
     for model, col in scores.items():
         auc = roc_auc(df, label, col).select("auc")
-        dec = evaluate_at_decline(df, decline_rate, col, label, amount, key).select(
+        dec = _at_decline(df, decline_rate, col, label, amount, key).select(
             "fraud_detection_rate", "fraud_value_detection_rate")
         parts.append(auc.crossJoin(dec).select(F.lit(model).alias("model"), "*"))
     out = parts[0]
@@ -221,7 +229,7 @@ def recalibrate_threshold(df: DataFrame, genuine_decline_rate: float = 0.05,
     """The smallest genuine score ``v`` such that at most ``rate * g`` genuine rows score above
     it, with that count and its share. Null outputs when there are no genuine scored rows."""
     s = nan_to_null(score)
-    genuine = df.filter((F.col(label) == 0) & s.isNotNull()).select(s.alias("_s"))
+    genuine = _saved(df.filter((F.col(label) == 0) & s.isNotNull()).select(s.alias("_s")))
     g = genuine.count()
     # The first row that may not be flagged, from the highest score down, sets the cutoff.
     k = min(math.floor(genuine_decline_rate * g) + 1, g)
@@ -240,11 +248,13 @@ def stratified_split(df: DataFrame, label: str = "is_fraud", key: str = "transac
     ``ceil(test_size * n)`` by ``(u(seed, key), key)`` are ``names[0]``, the rest ``names[1]``.
 
     Depends only on the keys, so it ignores partitioning (``sampleBy`` would be approximate).
-    Each class's last test row is found with ``kth_row``; the split itself is then a
-    projection with one predicate per class, with no join and no shuffle of the rows.
+    Each class's last test row is found with ``kth_row`` among labels and keys, which are saved
+    once; the split itself is then a projection with one predicate per class, with no join and no
+    shuffle of the rows.
     """
     keyed = df.withColumn("_u", uniform(seed, F.col(key)))
-    classes = keyed.groupBy(label).agg(F.count(F.lit(1)).alias("_n")).limit(max_classes + 1).collect()
+    drawn = _saved(keyed.select(label, key, "_u"))
+    classes = drawn.groupBy(label).agg(F.count(F.lit(1)).alias("_n")).limit(max_classes + 1).collect()
     if len(classes) > max_classes:
         raise ValueError(f"more than {max_classes} label classes")
     spec = [("_u", True, True), (key, True, True)]
@@ -254,7 +264,7 @@ def stratified_split(df: DataFrame, label: str = "is_fraud", key: str = "transac
         k = math.ceil(Decimal(str(test_size)) * c["_n"])
         if k == 0:
             continue
-        members = keyed.filter(F.col(label).eqNullSafe(F.lit(c[label])))
+        members = drawn.filter(F.col(label).eqNullSafe(F.lit(c[label])))
         last = kth_row(members, spec, k, c["_n"])
         is_test = is_test | (F.col(label).eqNullSafe(F.lit(c[label])) & at_or_before_row(spec, last))
     return keyed.withColumn(out, F.when(is_test, names[0]).otherwise(names[1])).drop("_u")

@@ -199,7 +199,7 @@ def _best(results: list, metric: str) -> int:
 
 
 def tune_by_auc(spark: SparkSession, data_dir: str, trials: int = 25, seed: int = 42):
-    """25 seeded random trials for the best validation AUC; returns (trials, best model path).
+    """25 seeded trials, later ones near the best so far, for the best validation AUC; returns (trials, best model path).
 
     Runs once per session and data folder; later calls reuse the saved trial table.
     """
@@ -209,8 +209,7 @@ def tune_by_auc(spark: SparkSession, data_dir: str, trials: int = 25, seed: int
         return spark.read.parquet(f"{path}_trials"), path
     fit_rows, valid, _ = prepared(spark, data_dir)
     bins = MD.max_bins(fit_rows.unionByName(valid), SPEC)
-    space = MD.draw_trials(MD.AUC_SPACE, trials, seed)
-    results = MD.run_trials(fit_rows, valid, SPEC, space, lambda s: {"val_auc": _auc(s)}, bins)
+    results = MD.run_trials(fit_rows, valid, SPEC, MD.AUC_SPACE, trials, lambda s: {"val_auc": _auc(s)}, "val_auc", bins, seed)
     rows = [(i + 1, float(p["learning_rate"]), int(p["num_leaves"]), int(p["max_depth"]),
              float(p["min_child_weight"]), float(p["subsample"]), float(p["colsample_bytree"]),
              m["val_auc"]) for i, (p, m, _) in enumerate(results)]
@@ -237,15 +236,15 @@ def tune_gbt_by_fraud_value(spark: SparkSession, data_dir: str, trials: int = 10
     test rows only."""
     fit_rows, valid, test = prepared(spark, data_dir)
     bins = MD.max_bins(fit_rows.unionByName(valid), SPEC)
-    space = MD.draw_trials(MD.VALUE_SPACE, trials, seed)
 
     def metrics(scored: DataFrame) -> dict:
         d = _decline(scored)
         return {"val_fraud_value_detection_rate": d["fraud_value_detection_rate"],
                 "val_fraud_detection_rate": d["fraud_detection_rate"], "val_auc": _auc(scored)}
 
-    results = MD.run_trials(fit_rows, valid, SPEC, space, metrics, bins)
-    best = _best(results, "val_fraud_value_detection_rate")
+    goal = "val_fraud_value_detection_rate"
+    results = MD.run_trials(fit_rows, valid, SPEC, MD.VALUE_SPACE, trials, metrics, goal, bins, seed)
+    best = _best(results, goal)
     params, _, model = results[best]
     rounds = model.stages[-1].getNumTrees
     final = MD.fit(fit_rows.unionByName(valid), SPEC,
