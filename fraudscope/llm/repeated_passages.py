@@ -2,13 +2,14 @@
 
 Suffixes are kept only at minimiser positions, which content selects, so two texts that share a
 passage keep the same suffixes of it. Suffixes are ordered by a hash of their first ``FIRST``
-words, then by the words that follow and those that precede; each is compared with its
-neighbours in that order, and matches are extended right and left word by word. Suffixes whose
+words, then by the words that follow and those that precede; each is compared with the nearest
+ones of other texts in that order, and matches are extended right and left word by word. Suffixes whose
 first words occur once are left out before sorting.
 
 Every passage of ``MIN_WORDS`` words or more is found; shorter ones are reported from ``FIRST``
 words on. All suffixes stand in one order, cut into ranges of similar size wherever a range is full;
 the suffixes at the ends of the ranges are compared afterwards, so no two neighbours are missed.
+A passage that only one text repeats is not reported.
 Exact copies count as one text and are repeated as a whole. Null and short texts have no passages;
 repeated rows are copies of each other.
 """
@@ -52,34 +53,47 @@ def suffixes(texts: DataFrame) -> DataFrame:
 
 
 def neighbours(ordered: DataFrame) -> DataFrame:
-    """(node, span, other, edge): the words that each suffix shares with those beside it in its
-    partition. The first and the last suffix of a partition are also returned, as ``edge``."""
+    """(node, span, other, edge): the words that each suffix shares with the one of another text before
+    it in its partition, and the last suffix of each text with the one after it. The suffixes at the
+    ends of a partition are also returned, as ``edge``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = pa.list_(pa.field("element", pa.int32()))
+        edge_type = pa.struct([("key", pa.int64()), ("right", words), ("left", words), ("at", pa.int32())])
+
         def rows(node, start, end, other, edge) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([node, start, end, other, edge], ["node", "start", "end", "other", "edge"])
 
         def end_row(row: pa.RecordBatch) -> pa.RecordBatch:
             none = pa.nulls(1, pa.int32())
-            edge = pa.StructArray.from_arrays([row[c] for c in ("key", "right", "left", "at")], ["key", "right", "left", "at"])
+            edge = pa.StructArray.from_arrays([row[c] for c in ("key", "right", "left", "at")], fields=list(edge_type))
             return rows(row["node"], none, none, pa.nulls(1, pa.binary()), edge)
 
-        last, seen = None, 0
+        kept = None  # the last suffix, after the last one of another text if there is any
         for batch in batches:
             if not len(batch):
                 continue
-            joined = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks().to_batches()[0]
-            if last is None:
-                yield end_row(joined.slice(0, 1))
-            last, seen = batch.slice(len(batch) - 1), seen + len(batch)
+            if kept is None:
+                yield end_row(batch.slice(0, 1))
+            old = len(kept) if kept else 0
+            joined = pa.Table.from_batches([kept, batch] if kept else [batch]).combine_chunks().to_batches()[0]
             key, at, node = joined["key"].to_numpy(), joined["at"].to_numpy(), joined["node"]
-            x = np.flatnonzero(key[1:] == key[:-1])
-            left, right = _agreement(joined["left"], x, x + 1), _agreement(joined["right"], x, x + 1)
-            edge = pa.nulls(len(x), end_row(last)["edge"].type)
-            for a, b in ((x, x + 1), (x + 1, x)):
-                yield rows(node.take(pa.array(a)), pa.array(at[a] - left), pa.array(at[a] + np.int32(FIRST) + right),
-                           node.take(pa.array(b)), edge)
-        if seen > 1:
-            yield end_row(last)
+            text = node.dictionary_encode().indices.to_numpy()
+            place = np.arange(len(joined))
+            # Where the run of suffixes of one text that each suffix stands in begins.
+            begin = np.maximum.accumulate(np.where(np.diff(text, prepend=-1) != 0, place, 0))
+            x = place[old:][begin[old:] > 0]
+            y = begin[x] - 1
+            x, y = x[key[x] == key[y]], y[key[x] == key[y]]
+            left, right = _agreement(joined["left"], x, y), _agreement(joined["right"], x, y)
+            beside = begin[x] == x
+            for a, b, chosen in ((x, y, slice(None)), (y, x, beside)):
+                a, b, l, r = a[chosen], b[chosen], left[chosen], right[chosen]
+                yield rows(node.take(pa.array(a)), pa.array(at[a] - l), pa.array(at[a] + np.int32(FIRST) + r),
+                           node.take(pa.array(b)), pa.nulls(len(a), edge_type))
+            end = len(joined) - 1
+            kept = joined.take(pa.array([begin[end] - 1, end] if begin[end] else [end]))
+        for i in range(len(kept) if kept else 0):
+            yield end_row(kept.slice(i, 1))
 
     return ordered.select(*ORDER).mapInArrow(
         run, "node binary, start int, end int, other binary, "
@@ -92,7 +106,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     spans, others = F.collect_set("span").alias("spans"), F.collect_set("other").alias("others")
     inside = write_once(neighbours(suffixes(texts).repartitionByRange(*ORDER).sortWithinPartitions(*ORDER))
                         .groupBy("node").agg(spans, others, F.collect_list("edge").alias("edges")))
-    # Two suffixes of each range, so their number depends on the partitions, not on the texts.
+    # Three suffixes of each range at most, so their number depends on the partitions, not on the texts.
     edges = inside.select("node", F.explode("edges").alias("edge")).select("node", "edge.*")
     across = neighbours(edges.coalesce(1).sortWithinPartitions(*ORDER)).filter("other is not null").groupBy("node").agg(
         spans.alias("more_spans"), others.alias("more_others"))

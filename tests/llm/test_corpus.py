@@ -236,3 +236,14 @@ def test_shared_passages_are_found_among_texts_that_have_parts_of_them(spark):
     assert all(linked[:60]) and sum(linked[60:]) >= 57
     assert all([tuple(s) for s in got[a].spans] == [(40, 100)] for a, _ in pairs[:60])
     assert set(got) == {i for pair in pairs for i in pair}
+
+
+def test_passages_that_only_one_text_repeats_are_not_reported(spark):
+    own, shared = prose(40, 60), prose(41, 60)
+    texts = [(1, " ".join([own] * 5)), (2, f"{own} {prose(42, 30)}"), (3, " ".join([prose(43, 60)] * 5)),
+             (4, f"{shared} {prose(44, 70)} {shared}"), (5, f"{prose(45, 20)} {shared}")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    node = {bytes(r.node): r.doc_id for r in docs.select("doc_id", text_key("text").alias("node")).collect()}
+    got = {node[bytes(r.node)]: r for r in repeated_passages.repeated_spans(distinct_texts(docs)).collect()}
+    assert {i: {node[bytes(o)] for o in r.others} for i, r in got.items()} == {1: {2}, 2: {1}, 4: {5}, 5: {4}}
+    assert [tuple(s) for s in got[4].spans] == [(0, 60), (130, 190)] and [tuple(s) for s in got[5].spans] == [(20, 80)]
