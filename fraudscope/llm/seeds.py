@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from fraudscope.llm.arrays import GOLDEN, chunks, mix, shingles
 from fraudscope.llm.text import broadcast_if_small, spaced_words, text_key
 
-#: Texts of a key above which its occurrences are dealt over several groups.
-GROUP = 500
-
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
     """(node, words: a hash of each word) for every distinct text of ``docs``. Only texts that
@@ -93,11 +90,9 @@ def seeds(texts: DataFrame, gram: int, width: int, key_words: int, around: int =
 
 
 def repeated(found: DataFrame) -> DataFrame:
-    """The seeds whose key occurs twice or more, with ``part``: keys of many occurrences are
-    dealt over parts of about ``GROUP``, by node."""
+    """The seeds whose key occurs twice or more."""
     often = found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    parts = F.pow(F.lit(2), F.floor(F.log2(F.greatest(F.col("n") / GROUP, F.lit(1))))).cast("long")
-    return found.join(often, "key").withColumn("part", F.pmod(F.xxhash64("node"), parts)).drop("n")
+    return found.join(often, "key").drop("n")
 
 
 def per_document(docs: DataFrame, spans: DataFrame, least: int) -> DataFrame:
