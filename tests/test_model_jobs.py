@@ -102,3 +102,10 @@ def test_fresh_forest_scores_after_an_observation(spark, sf0001):
     rows.observe(seen, F.count(F.lit(1)).alias("n")).count()
     model = MD.fit(rows, PM.SPEC, MD.forest(MD.max_bins(rows, PM.SPEC), num_trees=2))
     assert len(MD.score(rows, model).collect()) == seen.get["n"]  # a count would not run the model
+
+
+def test_training_tasks_are_bounded(spark):
+    """However many rows train, the histograms that tasks send on don't multiply."""
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("transaction_id"))
+    tasks = [PM.arranged(rows, count).rdd.getNumPartitions() for count in (1000, 250_000, 60_000_000)]
+    assert tasks == [1, 3, PM.MOST_TASKS]
