@@ -109,3 +109,28 @@ def test_training_tasks_are_bounded(spark):
     rows = spark.range(1000).select(F.col("id").cast("string").alias("transaction_id"))
     tasks = [PM.arranged(rows, count).rdd.getNumPartitions() for count in (1000, 250_000, 60_000_000)]
     assert tasks == [1, 3, PM.MOST_TASKS]
+
+
+def test_first_trees_are_the_model_after_fewer_rounds(spark, scratch):
+    rows = spark.range(2000).select(F.col("id").cast("string").alias("transaction_id"), (F.col("id") % 7).alias("x"),
+                                    (F.col("id") % 11).alias("y"), (F.col("id") % 77 % 5 == 0).cast("int").alias("is_fraud"))
+    spec = MD.FeatureSpec(("x", "y"), ())
+    fitted = lambda rounds: MD.fit(rows, spec, MD.gbt(spec, 32, max_depth=2, max_iter=rounds, validation_col=None))
+    short, full = fitted(3), fitted(6)
+    cut = MD.PipelineModel(full.stages[:-1] + [MD.first_trees(full.stages[-1], 3)])
+    cut.write().save(f"{scratch}/cut")
+    want = sorted(map(tuple, MD.score(rows, short).collect()))
+    for model in (cut, MD.PipelineModel.load(f"{scratch}/cut")):
+        assert sorted(map(tuple, MD.score(rows, model).collect())) == want
+        assert model.stages[-1].getNumTrees == 3
+        assert model.stages[-1].featureImportances == short.stages[-1].featureImportances
+
+
+def test_early_stopping_fits_the_trees_once(spark, monkeypatch):
+    rows = spark.range(400).select(F.col("id").cast("string").alias("transaction_id"), (F.col("id") % 7).alias("x"),
+                                   (F.xxhash64("id") % 2 == 0).cast("int").alias("is_fraud"))
+    fits, fit = [], MD.fit
+    monkeypatch.setattr(MD, "fit", lambda *args: fits.append(args) or fit(*args))
+    valid = rows.withColumn("is_fraud", 1 - F.col("is_fraud"))  # every round makes it worse
+    model, rounds = MD.fit_gbt_with_patience(rows, valid, MD.FeatureSpec(("x",), ()), 32, max_iter=5, max_depth=2)
+    assert rounds == model.stages[-1].getNumTrees == 1 and len(fits) == 1
