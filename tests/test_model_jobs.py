@@ -134,3 +134,10 @@ def test_early_stopping_fits_the_trees_once(spark, monkeypatch):
     valid = rows.withColumn("is_fraud", 1 - F.col("is_fraud"))  # every round makes it worse
     model, rounds = MD.fit_gbt_with_patience(rows, valid, MD.FeatureSpec(("x",), ()), 32, max_iter=5, max_depth=2)
     assert rounds == model.stages[-1].getNumTrees == 1 and len(fits) == 1
+
+
+def test_prepared_rows_are_dealt_once(spark, sf0001):
+    """Every pass over the training rows reads them as they were saved, without a shuffle."""
+    for rows in PM.prepared(spark, sf0001):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "InMemoryTableScan" in plan and "Exchange" not in plan.split("InMemoryTableScan")[0]
