@@ -16,7 +16,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,8 @@ HEAD, TABLE = 1024, 150_000
 #: Training rounds; each reads its own part of the training documents.
 ROUNDS = 4
 END = b"\n"
-PART_BYTES = 2_000_000
+#: Text that a worker reads at a time: enough texts to find some of like length, which are scored side by side.
+PART_BYTES = 8_000_000
 
 
 def token_counts(texts: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ class Vocabulary:
     def __init__(self, top: list[tuple[str, int]], n_tokens: int, n_words: int, forms: dict[int, tuple[int, int]]):
         top = sorted(top, key=lambda t: (t[0].encode() != END, -t[1], t[0]))
         words = [w.encode() for w, _ in top]
-        self.place = {w: i for i, w in enumerate(words)}
+        self.words = pa.array([w for w, _ in top], pa.string())
         self.tokens, self.total = n_tokens, n_tokens + n_words + 1
         self.log_count = np.log10(np.array([n for _, n in top] + [0], float) + 1)
         number = np.array([i if i < HEAD else HEAD + self.form(w) for i, w in enumerate(words)] + [0], np.int32)
@@ -65,14 +67,32 @@ class Vocabulary:
     def form(word: bytes) -> int:
         return word[-1] % rnn.FORMS
 
-    def numbers(self, text: bytes | None) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """Words of a text, their places in the table (-1: not there), and their numbers."""
-        words = (text or b"").lower().split() + [END]
-        place = np.fromiter(map(self.place.get, words, [-1] * len(words)), np.int64, len(words))
-        number = self.number[place]
-        for i in np.flatnonzero(place < 0):
-            number[i] = HEAD + self.form(words[i])
-        return words, place, number
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray]:
+        """For the tokens of all ``texts``, one after the other: their text, their place in the table (-1: not
+        there) and their number. Also the words of each text that are not in the table."""
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        words, row = split.flatten(), pc.list_parent_indices(split).to_numpy()
+        some = pc.greater(pc.binary_length(words), 0)  # white space at either end of a text leaves an empty word
+        words, row = words.filter(some), row[some.to_numpy(zero_copy_only=False)]
+        place = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy()
+        number, missing = self.number[place], place < 0
+        rare = words.filter(pa.array(missing))
+        if len(rare):
+            ends = np.frombuffer(rare.buffers()[1], np.int32)[1:len(rare) + 1]
+            number[missing] = HEAD + np.frombuffer(rare.buffers()[2], np.uint8)[ends - 1].astype(np.int32) % rnn.FORMS
+        every = np.arange(len(texts))
+        lists = pa.ListArray.from_arrays(np.searchsorted(row[missing], np.arange(len(texts) + 1)).astype(np.int32), rare)
+        close = np.searchsorted(row, every, "right")
+        end, its_number = (0, self.end) if len(self.words) else (-1, HEAD + self.form(END))
+        return np.insert(row, close, every), np.insert(place, close, end), np.insert(number, close, its_number), lists
+
+
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``PART_BYTES`` of text, which bounds a worker's memory."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64) // PART_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(size)) + 1), len(size)]
+        yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
@@ -92,17 +112,18 @@ def fit(texts: DataFrame, words: Vocabulary) -> np.ndarray:
     """Model parameters learnt from ``texts`` (key, text) by averaged rounds."""
     flat = rnn.start(words.counts, HEAD)
     for turn in range(ROUNDS):
-        def learn(batches: Iterator[pd.DataFrame], flat: np.ndarray = flat) -> Iterator[pd.DataFrame]:
+        def learn(batches: Iterator[pa.RecordBatch], flat: np.ndarray = flat) -> Iterator[pa.RecordBatch]:
             vocab, model, seen = shared.value, flat, 0
             for batch in batches:
-                stream = np.concatenate([vocab.numbers(t)[2] for t in batch["text"]])
+                stream = np.concatenate([np.zeros(0, np.int32), *(vocab.read(part.column("text"))[2] for part in parts([batch]))])
                 model, seen = rnn.train(model, HEAD, stream, vocab.end), seen + len(stream)
             if seen:
-                yield pd.DataFrame({"at": np.arange(len(model)), "w": model.astype(float) * seen, "n": float(seen)})
+                yield pa.RecordBatch.from_pydict({"at": np.arange(len(model), dtype=np.int32), "w": model.astype(float) * seen,
+                                                  "n": np.full(len(model), float(seen))})
 
         shared = texts.sparkSession.sparkContext.broadcast(words)
         mine = F.pmod(F.xxhash64("key", F.lit("learn")), F.lit(ROUNDS)) == turn
-        mean = texts.filter(mine).select(F.col("text").cast("binary").alias("text")).mapInPandas(
+        mean = texts.filter(mine).select("text").mapInArrow(
             learn, "at int, w double, n double").groupBy("at").agg((F.sum("w") / F.sum("n")).alias("w")).collect()
         if mean:
             flat = np.array([r.w for r in sorted(mean)], np.float32)
@@ -113,28 +134,21 @@ def score_texts(texts: DataFrame, words: Vocabulary, flat: np.ndarray) -> DataFr
     """``texts`` (id, held_out, text) scored, but for the counts of the words listed in ``rare``."""
     shared = texts.sparkSession.sparkContext.broadcast((words, flat))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab, flat = shared.value
         model = rnn.unpack(flat, HEAD)
-        for batch in batches:
-            size = batch["text"].map(lambda t: len(t or b"")).cumsum() // PART_BYTES
-            for _, part in batch.groupby(size):
-                read = [vocab.numbers(t) for t in part["text"]]
-                logs = rnn.score(model, [r[2] for r in read], vocab.end) / np.log(10)
-                base, within, rare = [], [], []
-                for listed, place, number in read:
-                    known = vocab.log_count[place]
-                    base.append(known.sum() - len(listed) * np.log10(vocab.total))
-                    tail = number >= HEAD
-                    within.append((known[tail] - vocab.log_form[number[tail] - HEAD]).sum())
-                    rare.append([listed[i] for i in np.flatnonzero(place < 0)])
-                yield pd.DataFrame({
-                    "doc_id": part["doc_id"], "held_out": part["held_out"], "n_tokens": [len(r[0]) for r in read],
-                    "n_known": [int((r[1] >= 0).sum()) for r in read], "base_score": base,
-                    "score": logs + np.array(within), "rare": rare})
-
-    return texts.select("doc_id", "held_out", F.col("text").cast("binary").alias("text")).mapInPandas(
-        run, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<binary>")
+        for part in parts(batches):
+            row, place, number, rare = vocab.read(part.column("text"))
+            per_text = lambda chosen, values=None: np.bincount(row[chosen], values, len(part))
+            n_tokens, known, tail = per_text(slice(None)), vocab.log_count[place], number >= HEAD
+            logs = rnn.score(model, np.split(number, np.cumsum(n_tokens)[:-1]), vocab.end) / np.log(10)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": part.column("doc_id"), "held_out": part.column("held_out"), "n_tokens": n_tokens,
+                "n_known": per_text(place >= 0), "base_score": per_text(slice(None), known) - n_tokens * np.log10(vocab.total),
+                "score": logs + per_text(tail, known[tail] - vocab.log_form[number[tail] - HEAD]), "rare": rare})
+
+    return texts.select("doc_id", "held_out", "text").mapInArrow(
+        run, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<string>")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +161,7 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     words = vocabulary(counts)
     flat = fit(learnt.select(F.col("doc_id").alias("key"), "text"), words)
     scored = write_once(score_texts(docs, words, flat)).withColumn("row", F.monotonically_increasing_id())
-    rare = (scored.select("row", F.explode(F.col("rare").cast("array<string>")).alias("word"))
+    rare = (scored.select("row", F.explode("rare").alias("word"))
             .join(counts, "word").groupBy("row").agg(F.count(F.lit(1)).alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("logs")))
     more = lambda name: F.coalesce(name, F.lit(0))
     return scored.join(rare, "row", "left").select(
