@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudscope.llm import recurrent_model as rnn
-from fraudscope.llm.text import ascii_lower, spaced_words, write_once
+from fraudscope.llm.text import write_once
 
 #: Tokens with their own output, words whose counts are sent to every executor.
 HEAD, TABLE = 1024, 150_000
@@ -33,11 +33,31 @@ END = b"\n"
 PART_BYTES = 8_000_000
 
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``PART_BYTES`` of text, which bounds a worker's memory."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64) // PART_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(size)) + 1), len(size)]
+        yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all ``texts``, one after the other, and the text of each."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, row = split.flatten(), pc.list_parent_indices(split).to_numpy()
+    some = pc.greater(pc.binary_length(words), 0)  # white space at either end of a text leaves an empty word
+    return words.filter(some), row[some.to_numpy(zero_copy_only=False)]
+
+
 def token_counts(texts: DataFrame) -> DataFrame:
-    """(word, n) of all words of ``texts`` and of the end token."""
-    words = texts.select(F.explode_outer(F.concat(
-        spaced_words(ascii_lower(F.coalesce("text", F.lit("")))), F.array(F.lit(END.decode())))).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    """(word, n) of all words of ``texts`` and of the end token, counted within each part before they are shuffled."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches):
+            found = pc.value_counts(split_words(part.column("text"))[0])
+            yield pa.RecordBatch.from_pydict({"word": found.field("values"), "n": found.field("counts")})
+            yield pa.RecordBatch.from_pydict({"word": pa.array([END.decode()]), "n": pa.array([len(part)], pa.int64())})
+
+    return texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class Vocabulary:
@@ -70,10 +90,7 @@ class Vocabulary:
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray]:
         """For the tokens of all ``texts``, one after the other: their text, their place in the table (-1: not
         there) and their number. Also the words of each text that are not in the table."""
-        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-        words, row = split.flatten(), pc.list_parent_indices(split).to_numpy()
-        some = pc.greater(pc.binary_length(words), 0)  # white space at either end of a text leaves an empty word
-        words, row = words.filter(some), row[some.to_numpy(zero_copy_only=False)]
+        words, row = split_words(texts)
         place = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy()
         number, missing = self.number[place], place < 0
         rare = words.filter(pa.array(missing))
@@ -87,14 +104,6 @@ class Vocabulary:
         return np.insert(row, close, every), np.insert(place, close, end), np.insert(number, close, its_number), lists
 
 
-def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in slices of about ``PART_BYTES`` of text, which bounds a worker's memory."""
-    for batch in batches:
-        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64) // PART_BYTES
-        edges = [0, *(np.flatnonzero(np.diff(size)) + 1), len(size)]
-        yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
-
-
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """The table part of the saved ``counts``, and totals over all of them."""
     last = F.conv(F.right(F.hex("word"), F.lit(2)), 16, 10).cast("int") % rnn.FORMS
